@@ -49,33 +49,41 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema:
     return r.load(path)
 
 
-# Options that make a delimited export lossless: every value quoted, quotes
-# doubled, white space kept, null written as an unquoted empty field and empty
-# text as "", records allowed to span lines.
+# Options that make a delimited export lossless: quotes doubled, white space
+# kept, records allowed to span lines, null written as an empty field and
+# empty text as a quoted "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
     "encoding": "UTF-8",
 }
+# On reading, a quoted "" is first read as this marker and then turned back
+# into empty text.  The CSV writer drops NUL characters, so the marker never
+# comes from a written value.
+_EMPTY_MARK = "\u0000"
 
 
 def export_delimited(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
     """Write ``df`` as UTF-8 CSV with one header row per file, for spreadsheet users."""
-    opts = dict(CSV_OPTIONS)
-    opts["maxRecordsPerFile"] = str(max_records_per_file)
+    opts = dict(CSV_OPTIONS, emptyValue='""', maxRecordsPerFile=str(max_records_per_file))
     df.write.mode("overwrite").options(**opts).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export of :func:`export_delimited` back with its column types."""
-    opts = dict(CSV_OPTIONS)
-    opts["emptyValue"] = ""
-    return spark.read.options(**opts).schema(schema).csv(path)
+    from pyspark.sql import functions as F
+
+    raw = spark.read.options(**dict(CSV_OPTIONS, emptyValue=_EMPTY_MARK)).schema(schema).csv(path)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return raw.select(*cols)

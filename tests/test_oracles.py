@@ -1,0 +1,30 @@
+"""Every named query with a SQL statement of its result, compared on two table folders."""
+
+import pytest
+
+from recordlake.plans import queries as q
+from recordlake.streaming import queries as sq
+from tests.compare import SQL_DIR, assert_same, oracle
+
+FUNCTIONS = {"normalize_key": q.normalize_key_query}
+
+
+def library_query(name):
+    if name in FUNCTIONS:
+        return FUNCTIONS[name]
+    return getattr(q, name, None) or getattr(sq, name, None)
+
+
+NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if library_query(p.stem) is not None)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_sql(spark, sf001, name):
+    cols, rows = oracle(sf001, name)
+    assert_same(library_query(name)(spark, sf001), cols, rows)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_sql_on_odd_rows(spark, odd, name):
+    cols, rows = oracle(odd, name)
+    assert_same(library_query(name)(spark, odd), cols, rows)
