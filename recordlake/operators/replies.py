@@ -66,11 +66,12 @@ def with_outcome(replies: DataFrame, status: str = "status", body: str = "body")
 def distinct_replies(replies: DataFrame, *columns: str) -> DataFrame:
     """One row per ``response_id`` with the given columns (exact copies collapse).
 
-    Copies are identical, so any copy is the reply; the projection is taken
-    before the shuffle to keep bodies out of it.
+    Copies are identical, so the projection is taken before the shuffle (bodies
+    stay out of it) and a hash ``distinct`` on the projected row collapses copies
+    with a map-side partial aggregation.
     """
     cols = ["response_id", *[c for c in columns if c != "response_id"]]
-    return replies.select(*cols).dropDuplicates(["response_id"])
+    return replies.select(*cols).distinct()
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:
