@@ -423,6 +423,17 @@ def schema_evolution_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fetch_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed key: request history and the estimated chance that the next request returns data."""
+    from recordlake.operators.priority import key_data_model
+
+    return key_data_model(
+        _t(spark, tables_dir, API_RESPONSES),
+        _t(spark, tables_dir, FETCH_RUNS),
+        keylists.listed_keys(_t(spark, tables_dir, KEY_LINES)),
+    )
+
+
 def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill replies of listed keys to bronze (and the coverage manifest)."""
     lake = jobs.Lake(new_run_dir(spark, "ingest_bronze"))
