@@ -52,28 +52,23 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-_decoders: list = []
+def strict_decoder() -> json.JSONDecoder:
+    """A decoder that rejects NaN and Infinity (decoders do not pickle: build one per batch)."""
+    return json.JSONDecoder(parse_constant=_reject_constant)
 
 
-def _decoder() -> json.JSONDecoder:
-    """One strict decoder per process, built where it runs (decoders do not pickle)."""
-    if not _decoders:
-        _decoders.append(json.JSONDecoder(parse_constant=_reject_constant))
-    return _decoders[0]
-
-
-def decode(text: str | None):
+def decode(text: str | None, decoder: json.JSONDecoder | None = None):
     """(ok, value) for one body; ok is False when the text is not exactly one JSON value."""
     if text is None:
         return False, None
     try:
-        return True, _decoder().decode(text)
+        return True, (decoder or strict_decoder()).decode(text)
     except (ValueError, RecursionError):
         return False, None
 
 
-def _shape(text):
-    ok, value = decode(text)
+def _shape(text, decoder):
+    ok, value = decode(text, decoder)
     if not ok:
         return (False, False, False, 0)
     if isinstance(value, list):
@@ -86,14 +81,14 @@ def canonical(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
 
 
-def _records(text):
+def _records(text, decoder):
     """Bronze records of a body: one entry per array element, else one entry.
 
     Objects are given as canonical JSON text; null and non-object entries as
     null, which flatten to all-null rows.  Bodies that do not decode, ``null``
     and ``[]`` yield no record.
     """
-    ok, value = decode(text)
+    ok, value = decode(text, decoder)
     if not ok or value is None:
         return []
     items = value if isinstance(value, list) else [value]
@@ -154,13 +149,15 @@ def record_leaves_py(text: str | None):
 
 @F.pandas_udf(BODY_SHAPE)
 def _body_shape_udf(bodies: pd.Series) -> pd.DataFrame:
-    rows = [_shape(b) for b in bodies]
+    dec = strict_decoder()
+    rows = [_shape(b, dec) for b in bodies]
     return pd.DataFrame(rows, columns=["valid", "truthy", "is_array", "n_records"])
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _body_records_udf(bodies: pd.Series) -> pd.Series:
-    return pd.Series([_records(b) for b in bodies])
+    dec = strict_decoder()
+    return pd.Series([_records(b, dec) for b in bodies])
 
 
 @F.pandas_udf(T.ArrayType(LEAF))

@@ -65,6 +65,11 @@ def nfc(c: Column) -> Column:
 
 
 def normalize_name(c: Column) -> Column:
-    """Company name for comparisons: NFC, trimmed, inner white space collapsed, upper-cased."""
-    collapsed = F.regexp_replace(nfc(c), r"(?U)\s+", " ")
+    """Company name for comparisons: NFC, trimmed, inner white space collapsed, upper-cased.
+
+    Only names with non-ASCII characters go through the Python normaliser;
+    ASCII text is already in NFC.
+    """
+    composed = F.coalesce(nfc(F.when(~c.rlike(r"^[\x00-\x7f]*$"), c)), c)
+    collapsed = F.regexp_replace(composed, r"(?U)\s+", " ")
     return F.upper(strip_unicode(collapsed))

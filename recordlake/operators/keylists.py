@@ -79,18 +79,26 @@ def run_window(runs: DataFrame, lookback_days: int = 2) -> DataFrame:
     return runs.select("run_id", "list_name", start.alias("start_date"), F.col("run_date").alias("end_date"))
 
 
+def run_lists(run: DataFrame, key_lines: DataFrame) -> DataFrame:
+    """run_id, list_name, start_date, end_date for every list a run covers (``todas`` = all)."""
+    window = run_window(run)
+    lists = key_lines.select(F.col("list_name").alias("covered")).distinct()
+    # Runs and list names are both small; this pairs them so the big side joins on equality.
+    covers = (F.col("list_name") == ALL_LISTS) | (F.col("list_name") == F.col("covered"))
+    return window.join(lists, covers).select(
+        "run_id", F.col("covered").alias("list_name"), "start_date", "end_date"
+    )
+
+
 def plan_requests(key_lines: DataFrame, run: DataFrame) -> DataFrame:
     """One request per counted line of the run's list (every list for ``todas``).
 
-    ``run`` holds the run's row(s) of ``fetch_runs`` (normally one).  A key listed
-    twice gives two requests: callers can de-duplicate before fetching.
+    ``run`` holds the run's row(s) of ``fetch_runs``.  A key listed twice gives
+    two requests: callers can de-duplicate before fetching.
     """
-    window = run_window(run)
     lines = scan_lines(key_lines).select("line_id", "list_name", normalize_key(F.col("key_raw")).alias("key"))
-    match = (F.col("w.list_name") == ALL_LISTS) | (F.col("w.list_name") == F.col("l.list_name"))
-    # Runs are few and the run side is one row, so Spark broadcasts it by size.
-    joined = lines.alias("l").join(window.alias("w"), match)
-    return joined.select("l.line_id", "l.key", "w.start_date", "w.end_date")
+    joined = lines.join(run_lists(run, key_lines), "list_name")
+    return joined.select("line_id", "key", "start_date", "end_date")
 
 
 def lookback_range(run_date, days: int = 2):

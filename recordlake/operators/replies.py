@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.json_values import body_shape
+from recordlake.session import spread_for_cpu
 
 TRANSPORT_ERROR = "transport_error"
 PRECONDITION_FAILED = "precondition_failed"
@@ -58,7 +59,7 @@ def with_outcome(replies: DataFrame, status: str = "status", body: str = "body")
     st = F.col(status)
     needs_body = st.isNotNull() & (st != 412) & ~st.between(400, 599)
     shape = F.when(needs_body, body_shape(F.col(body)))
-    out = replies.withColumn("_shape", shape)
+    out = spread_for_cpu(replies).withColumn("_shape", shape)
     out = out.withColumn("outcome", outcome_of(st, F.col("_shape")))
     return out.drop("_shape").withColumn("has_data", F.col("outcome") == DATA)
 

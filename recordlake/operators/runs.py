@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlake.operators.keylists import ALL_LISTS, run_window, scan_lines
+from recordlake.operators.keylists import run_lists, scan_lines
 from recordlake.functions.casts import micros_between
 from recordlake.functions.keys import normalize_key
 from recordlake.operators.replies import classify_replies, distinct_replies, is_transient, with_outcome
@@ -83,12 +83,10 @@ def retry_plan(replies: DataFrame) -> DataFrame:
 
 
 def requested_keys(key_lines: DataFrame, run: DataFrame) -> DataFrame:
-    """Distinct normalised keys of the run's list with the run's date range."""
-    window = run_window(run)
+    """Distinct normalised keys of the run's lists with the run's date range."""
     lines = scan_lines(key_lines).select("list_name", normalize_key(F.col("key_raw")).alias("key"))
-    match = (F.col("w.list_name") == ALL_LISTS) | (F.col("w.list_name") == F.col("l.list_name"))
-    joined = lines.alias("l").join(window.alias("w"), match)
-    return joined.select("w.run_id", "l.key", "w.start_date", "w.end_date").distinct()
+    joined = lines.join(run_lists(run, key_lines), "list_name")
+    return joined.select("run_id", "key", "start_date", "end_date").distinct()
 
 
 def unsettled_requests(key_lines: DataFrame, run: DataFrame, replies: DataFrame) -> DataFrame:
@@ -135,14 +133,15 @@ def fetch_rate_profile(replies: DataFrame) -> DataFrame:
 def response_dedup(replies: DataFrame) -> DataFrame:
     """One reply per (run_id, key, start_date, end_date): latest landed, ties to the greatest id.
 
-    Implemented as an anti-join against a later reply rather than a per-request
-    window, so each request's replies never need to sit in one sorted task.
+    One aggregation keeps the greatest (landed_at, response_id, row) per
+    request, combined map-side, so each request costs one shuffled row per
+    partition and no request's replies are sorted together in one task.
     """
     keys = ["run_id", "key", "start_date", "end_date"]
-    latest = replies.groupBy(*keys).agg(F.max(F.struct("landed_at", "response_id")).alias("m"))
-    picked = latest.select(*keys, F.col("m.response_id").alias("response_id"))
-    chosen = replies.join(picked, [*keys, "response_id"], "left_semi")
-    return chosen.dropDuplicates(["response_id"]).select(*replies.columns)
+    others = [c for c in replies.columns if c not in keys and c not in ("landed_at", "response_id")]
+    best = F.max(F.struct("landed_at", "response_id", *others)).alias("m")
+    picked = replies.groupBy(*keys).agg(best)
+    return picked.select(*[F.col(c) if c in keys else F.col(f"m.{c}") for c in replies.columns])
 
 
 def duplicate_responses(replies: DataFrame) -> DataFrame:

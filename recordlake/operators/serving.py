@@ -16,13 +16,14 @@ def company_name_variants(serving: DataFrame) -> DataFrame:
     Normalised: Unicode NFC, white space trimmed and collapsed to one space,
     upper-cased.
     """
-    name = F.col("razao_social")
-    normalized = normalize_name(name)
     rows = serving.filter(F.col("cnpj").isNotNull())
-    return rows.groupBy("cnpj").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct(name).alias("n_names"),
-        F.count_distinct(normalized).alias("n_names_normalized"),
+    # Normalise each distinct (company, name) pair once rather than every row.
+    pairs = rows.groupBy("cnpj", "razao_social").agg(F.count("*").alias("n"))
+    named = pairs.withColumn("normalized", normalize_name(F.col("razao_social")))
+    return named.groupBy("cnpj").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("razao_social").alias("n_names"),
+        F.count_distinct("normalized").alias("n_names_normalized"),
     )
 
 

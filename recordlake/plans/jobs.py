@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +69,34 @@ def write_manifest(spark: SparkSession, replies: DataFrame, lake: Lake) -> DataF
     return lake.read(spark, "manifest", fmt="parquet", schema=manifest.schema)
 
 
-def bronze_from_replies(replies: DataFrame, keep: tuple[str, ...] = ("response_id", "record_index", "key")) -> DataFrame:
-    """Flattened bronze rows of stored replies; raises before any write on a name collision."""
+def bronze_from_replies(
+    replies: DataFrame, keep: tuple[str, ...] = ("response_id", "record_index", "key")
+) -> tuple[DataFrame, DataFrame]:
+    """(bronze rows, decoded records) of stored replies; raises on a name collision.
+
+    The records are decoded once and cached (memory, spilling to disk) for the
+    two passes that need them, schema inference and flattening, so the schema
+    is known and checked before anything is written.  Unpersist the records
+    once the bronze rows are written.
+    """
     records = explode_records(replies, keep=tuple(k for k in keep if k != "record_index"))
-    schema = infer_bronze_schema(records)
-    return flatten_records(records, schema, keep=keep)
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        schema = infer_bronze_schema(records)
+    except Exception:
+        records.unpersist()
+        raise
+    return flatten_records(records, schema, keep=keep), records
+
+
+def write_bronze(spark: SparkSession, replies: DataFrame, lake: Lake) -> DataFrame:
+    """Write the bronze snapshot of stored replies and return it read back."""
+    bronze, records = bronze_from_replies(replies)
+    try:
+        lake.write(bronze, "bronze", fmt="parquet")
+    finally:
+        records.unpersist()
+    return lake.read(spark, "bronze", fmt="parquet")
 
 
 def ingest_bronze(
@@ -89,9 +113,7 @@ def ingest_bronze(
     picked = replies.join(run_ids, "run_id", "left_semi").join(keys, "key", "left_semi")
     stored = store_replies(spark, picked, lake)
     write_manifest(spark, stored, lake)
-    bronze = bronze_from_replies(stored)
-    lake.write(bronze, "bronze", fmt="parquet")
-    return lake.read(spark, "bronze", fmt="parquet")
+    return write_bronze(spark, stored, lake)
 
 
 def promote_silver(spark: SparkSession, bronze_path: str, silver_path: str, fmt: str = "parquet") -> DataFrame:
@@ -133,7 +155,7 @@ def full_refresh(
     if not lake.done(spark, "manifest"):
         write_manifest(spark, stored, lake)
     if not lake.done(spark, "bronze"):
-        lake.write(bronze_from_replies(stored), "bronze", fmt="parquet")
+        write_bronze(spark, stored, lake)
     if not lake.done(spark, "silver"):
         write_snapshot(lake.read(spark, "bronze", fmt="parquet"), lake.path("silver"), lake.fmt,
                        source_path=lake.path("bronze"))

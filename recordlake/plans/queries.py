@@ -366,6 +366,13 @@ def _data_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat bronze schema of all data replies: column, type and records holding it."""
     recs = _data_records(spark, tables_dir).persist()
+    try:
+        return _record_schema(spark, recs)
+    finally:
+        recs.unpersist()
+
+
+def _record_schema(spark: SparkSession, recs: DataFrame) -> DataFrame:
     leaves = records.leaves_of(recs)
     merged = records.leaf_kinds(leaves).collect()
     by_path = records.assemble_types(merged)
@@ -380,7 +387,8 @@ def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = types.join(counts, "column_name", "left").select(
         "column_name", "data_type", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records")
     )
-    return out
+    # One row per column: small enough to hold, so the cached records can be released.
+    return spark.createDataFrame(out.collect(), out.schema)
 
 
 def record_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

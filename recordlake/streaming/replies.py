@@ -123,11 +123,15 @@ def bronze_stream(spark: SparkSession, stream: DataFrame, out: StreamOutput) ->
     """Append the bronze rows of each landing reply; also keep per-batch latest statuses."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bronze = bronze_from_replies(batch).select(*BRONZE_COLUMNS).persist()
-        out.write_batch(bronze, "bronze", batch_id)
-        picks = latest_status(bronze).select("numero_perdcomp", "situacao", "data_atualizacao")
-        out.write_batch(picks, "latest", batch_id)
-        bronze.unpersist()
+        rows, records = bronze_from_replies(batch)
+        bronze = rows.select(*BRONZE_COLUMNS).persist()
+        try:
+            out.write_batch(bronze, "bronze", batch_id)
+            picks = latest_status(bronze).select("numero_perdcomp", "situacao", "data_atualizacao")
+            out.write_batch(picks, "latest", batch_id)
+        finally:
+            bronze.unpersist()
+            records.unpersist()
 
     run_available(distinct_landings(stream), out, handle)
 
