@@ -24,13 +24,14 @@ from recordlake._ship import ship_by_value
 ship_by_value(__name__)
 
 # Shape of a decoded body: whether it decodes, whether its value is truthy,
-# whether it is an array and how many bronze records it yields.
+# whether it is an array, how many bronze records it yields and its JSON type.
 BODY_SHAPE = T.StructType(
     [
         T.StructField("valid", T.BooleanType()),
         T.StructField("truthy", T.BooleanType()),
         T.StructField("is_array", T.BooleanType()),
         T.StructField("n_records", T.LongType()),
+        T.StructField("kind", T.StringType()),
     ]
 )
 
@@ -67,13 +68,26 @@ def decode(text: str | None, decoder: json.JSONDecoder | None = None):
         return False, None
 
 
+def json_kind(value) -> str:
+    """JSON type name of a decoded value."""
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, (int, float)):
+        return "number"
+    if isinstance(value, str):
+        return "string"
+    return "array" if isinstance(value, list) else "object"
+
+
 def _shape(text, decoder):
     ok, value = decode(text, decoder)
     if not ok:
-        return (False, False, False, 0)
+        return (False, False, False, 0, None)
     if isinstance(value, list):
-        return (True, bool(value), True, len(value))
-    return (True, bool(value), False, 0 if value is None else 1)
+        return (True, bool(value), True, len(value), "array")
+    return (True, bool(value), False, 0 if value is None else 1, json_kind(value))
 
 
 def canonical(value) -> str:
@@ -151,7 +165,7 @@ def record_leaves_py(text: str | None):
 def _body_shape_udf(bodies: pd.Series) -> pd.DataFrame:
     dec = strict_decoder()
     rows = [_shape(b, dec) for b in bodies]
-    return pd.DataFrame(rows, columns=["valid", "truthy", "is_array", "n_records"])
+    return pd.DataFrame(rows, columns=["valid", "truthy", "is_array", "n_records", "kind"])
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -166,7 +180,7 @@ def _record_leaves_udf(records: pd.Series) -> pd.Series:
 
 
 def body_shape(body: Column) -> Column:
-    """Struct(valid, truthy, is_array, n_records) describing a reply body."""
+    """Struct(valid, truthy, is_array, n_records, kind) describing a reply body."""
     return _body_shape_udf(body)
 
 

@@ -75,36 +75,33 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct non-null values and blank texts (text columns only).
 
     All columns are profiled in one pass: each row is unpivoted into
-    (column, value-as-text) pairs, distinct pairs are counted with a two-level
-    aggregation, so no column's distinct set is gathered in one task.
+    (column, value) cells and the cells are counted per distinct value with a
+    partial aggregation, so no column's distinct set is gathered in one task.
+    Non-text values are compared through a canonical text form (doubles by
+    value, lists as whole values).  Blankness is decided once per distinct
+    text value, after the aggregation.
     """
     fields = df.schema.fields
-    pairs = []
+    cells = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        is_text = isinstance(f.dataType, T.StringType)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            # Doubles compare by value: -0.0 equals 0.0 and every NaN is one value.
+        if isinstance(f.dataType, T.StringType):
+            token = c
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            # -0.0 equals 0.0 and every NaN is one value.
             token = F.when(F.isnan(c), F.lit("NaN")).otherwise((c + F.lit(0.0)).cast("string"))
         else:
-            token = F.to_json(F.array(c)) if not is_text else c
-        blank = (strip_unicode(c) == "") if is_text else F.lit(None).cast("boolean")
-        pairs.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                F.when(c.isNotNull(), token).alias("v"),
-                blank.alias("blank"),
-            )
-        )
-    cells = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    per_value = cells.groupBy("i", "v").agg(
-        F.count("*").alias("n"), F.sum(F.when(F.col("blank"), 1).otherwise(0)).alias("n_blank")
-    )
+            token = F.to_json(F.array(c))
+        cells.append(F.struct(F.lit(i).alias("i"), F.when(c.isNotNull(), token).alias("v")))
+    exploded = df.select(F.explode(F.array(*cells)).alias("p")).select("p.i", "p.v")
+    per_value = exploded.groupBy("i", "v").agg(F.count("*").alias("n"))
+    text_columns = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]
+    blank = F.col("i").isin(text_columns) & (strip_unicode(F.col("v")) == "")
     per_column = per_value.groupBy("i").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
         F.count("v").alias("n_distinct"),
-        F.sum("n_blank").alias("n_blank"),
+        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("n_blank"),
     )
     names = df.sparkSession.createDataFrame(
         [(i, f.name, isinstance(f.dataType, T.StringType)) for i, f in enumerate(fields)],

@@ -48,10 +48,16 @@ def latest_status(silver: DataFrame) -> DataFrame:
 def status_history(silver: DataFrame) -> DataFrame:
     """Per document and normalised status: first and last update (UTC wall clock) and rows."""
     docs = _documents(silver)
-    seen = utc_wall_clock(parse_instant(F.col("data_atualizacao")))
+    seen = parse_instant(F.col("data_atualizacao"))
     g = docs.groupBy(F.col("_doc").alias("numero_perdcomp"), normalize_label(F.col("situacao")).alias("situacao"))
-    return g.agg(
-        F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen"), F.count("*").alias("n_rows")
+    agg = g.agg(F.min(seen).alias("first"), F.max(seen).alias("last"), F.count("*").alias("n_rows"))
+    # Instants are ordered before conversion; only each group's bounds are converted.
+    return agg.select(
+        "numero_perdcomp",
+        "situacao",
+        utc_wall_clock(F.col("first")).alias("first_seen"),
+        utc_wall_clock(F.col("last")).alias("last_seen"),
+        "n_rows",
     )
 
 

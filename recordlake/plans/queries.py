@@ -28,6 +28,7 @@ from recordlake.plans import jobs
 from recordlake.plans.layers import export_delimited, read_delimited, write_snapshot
 from recordlake.session import as_date, new_run_dir
 from recordlake.sources.tables import (
+    read_layer,
     API_RESPONSES,
     FETCH_RUNS,
     FILING_RECORDS,
@@ -453,3 +454,116 @@ def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
         lake,
     )
     return out
+
+
+# ------------------------------------------------------------------ single operators over the tables
+
+
+def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bronze-layout filing records read with their stored schema."""
+    return read_layer(spark, f"{tables_dir.rstrip('/')}/{FILING_RECORDS}.parquet")
+
+
+def layer_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver layer's current snapshot read by path and format."""
+    return read_layer(spark, f"{tables_dir.rstrip('/')}/{FILING_RECORDS}.parquet", "parquet")
+
+
+def bronze_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored reply flattened to bronze rows, written as the bronze snapshot."""
+    lake = jobs.Lake(new_run_dir(spark, "bronze_write"))
+    stored = jobs.store_replies(spark, _t(spark, tables_dir, API_RESPONSES), lake)
+    return jobs.write_bronze(spark, stored, lake)
+
+
+def drop_failed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct successful replies whose body decodes to something other than null or []."""
+    from recordlake.functions.json_values import body_shape
+
+    r = _t(spark, tables_dir, API_RESPONSES).filter(F.col("status").between(200, 299))
+    shaped = replies.distinct_replies(
+        r.select("response_id", "run_id", "key", "status", body_shape(F.col("body")).alias("s")),
+        "run_id", "key", "status", "s",
+    )
+    keep = F.col("s.valid") & (F.col("s.kind") != "null") & ~(F.col("s.is_array") & (F.col("s.n_records") == 0))
+    return shaped.filter(keep).select("response_id", "run_id", "key", "status", F.col("s.kind").alias("kind"))
+
+
+def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct reply: whether its body is one JSON value, and of which type."""
+    from recordlake.functions.json_values import body_shape
+
+    r = _t(spark, tables_dir, API_RESPONSES)
+    shaped = r.select("response_id", body_shape(F.col("body")).alias("s"))
+    return replies.distinct_replies(
+        shaped.select("response_id", F.col("s.valid").alias("decoded"), F.col("s.kind").alias("kind")),
+        "decoded", "kind",
+    )
+
+
+def explode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per bronze record of every distinct successful reply, as canonical JSON."""
+    r = _t(spark, tables_dir, API_RESPONSES).dropDuplicates(["response_id"])
+    return records.explode_records(r).select("response_id", "record_index", "record")
+
+
+def _flat_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    leaves = records.leaves_of(_data_records(spark, tables_dir))
+    return leaves.select(F.array_join("path", "_").alias("flat_name"), "column_name").distinct()
+
+
+def flatten_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leaf path of the data records, joined by '_', with how many records carry it."""
+    leaves = records.leaves_of(_data_records(spark, tables_dir))
+    return leaves.groupBy(F.array_join("path", "_").alias("flat_name")).agg(F.count("*").alias("n_leaves"))
+
+
+def snake_case_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rename of every flattened name to its snake_case bronze column."""
+    return _flat_names(spark, tables_dir)
+
+
+def _distinct_mapping(spark: SparkSession, tables_dir: str, column: str, fn, name: str) -> DataFrame:
+    silver = _t(spark, tables_dir, FILING_RECORDS).select(column).distinct()
+    return silver.select(F.col(column), fn(F.col(column)).alias(name))
+
+
+def clean_document_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw document number with its digits-only form."""
+    from recordlake.operators.curate import clean_document_id as clean
+
+    return _distinct_mapping(spark, tables_dir, "numero_perdcomp", clean, "cleaned")
+
+
+def lenient_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw company key with its 64-bit reading (null when malformed)."""
+    from recordlake.functions.casts import lenient_long as to_long
+
+    return _distinct_mapping(spark, tables_dir, "contribuinte_ni", to_long, "cnpj")
+
+
+def lenient_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw filing time with the calendar date it starts with (null otherwise)."""
+    from recordlake.functions.casts import lenient_date as to_date
+
+    return _distinct_mapping(spark, tables_dir, "data_transmissao", to_date, "data_transmissao_date")
+
+
+def gold_rows(spark: SparkSession, tables_dir: str, run_date: date | str = CURATION_DATE) -> DataFrame:
+    """Gold rows of silver (filter, projection, casts, run-date stamp) without writing a layer."""
+    return curate(_t(spark, tables_dir, FILING_RECORDS), as_date(run_date))
+
+
+def drop_empty_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows whose document number keeps at least one ASCII digit, all columns unchanged."""
+    from recordlake.operators.curate import kept_by_gold
+
+    return _t(spark, tables_dir, FILING_RECORDS).filter(kept_by_gold(F.col("numero_perdcomp")))
+
+
+def lookback_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch run: the requested range, explicit start or a two-day lookback, to the run date."""
+    runs_df = _t(spark, tables_dir, FETCH_RUNS)
+    return keylists.run_window(runs_df).join(runs_df.select("run_id", "run_date"), "run_id").select(
+        "run_id", "run_date", "start_date", "end_date"
+    )

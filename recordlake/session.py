@@ -55,13 +55,16 @@ def as_date(value: date | str) -> date:
     return value if isinstance(value, date) else date.fromisoformat(str(value))
 
 
-def spread_for_cpu(df):
+def spread_for_cpu(df, key: str = "response_id"):
     """Give CPU-heavy per-row work at least one task per core.
 
     A scan yields one task per file split; when that is fewer than the
     session's parallelism (a small table, or one large row group) the rows are
-    dealt round-robin over that many tasks.  Inputs that are already split
-    widely, as any large table is, pass through with no shuffle.
+    hash-partitioned on ``key`` over that many tasks (hashing avoids the sort a
+    round-robin repartition does first).  Inputs that are already split widely,
+    as any large table is, pass through with no shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key in df.columns else df.repartition(target)

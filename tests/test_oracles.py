@@ -6,7 +6,17 @@ from recordlake.plans import queries as q
 from recordlake.streaming import queries as sq
 from tests.compare import SQL_DIR, assert_same, oracle
 
-FUNCTIONS = {"normalize_key": q.normalize_key_query}
+# Query names that share a library function with another name.
+FUNCTIONS = {
+    "normalize_key": q.normalize_key_query,
+    "gold_write": q.curate_gold,
+    "gold_projection": q.gold_rows,
+    "processing_date": q.gold_rows,
+    "manifest_write": q.coverage_manifest,
+    "tabular_export": q.gold_export,
+    "key_line_filter": q.key_list_scan,
+    "invalid_id_filter": q.invalid_id_rows,
+}
 
 
 def library_query(name):

@@ -99,3 +99,25 @@ def test_bronze_keeps_every_record(spark, sf001):
     n = explode_records(replies).count()
     assert n == len(brute.all_bronze(sf001))
     assert n > 0 and explode_records(replies).filter(F.col("record").isNull()).count() >= 0
+
+
+def test_bronze_write(spark, tables):
+    got = q.bronze_write(spark, tables).select(*BRONZE)
+    assert canon(got.collect()) == _as_rows(brute.all_bronze(tables), BRONZE)
+
+
+def test_explode_records_counts(spark, tables):
+    got = q.explode_records(spark, tables)
+    expected = [(b["response_id"], b["record_index"]) for b in brute.all_bronze(tables)]
+    assert canon(got.select("response_id", "record_index").collect()) == canon(expected)
+
+
+def test_flatten_and_snake_case(spark, tables):
+    flat: dict[str, int] = {}
+    names = set()
+    for _, rec in brute.data_records(tables):
+        for path, _ in brute.leaves(rec):
+            flat["_".join(path)] = flat.get("_".join(path), 0) + 1
+            names.add(("_".join(path), brute.snake("_".join(path))))
+    assert canon(q.flatten_structs(spark, tables).collect()) == canon(flat.items())
+    assert canon(q.snake_case_columns(spark, tables).collect()) == canon(names)
