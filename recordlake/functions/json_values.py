@@ -161,6 +161,23 @@ def record_leaves_py(text: str | None):
     return [{"path": p, "facts": [{"sub": s, "kind": k} for s, k in f]} for p, f in out]
 
 
+def body_leaves_py(text: str | None, decoder: json.JSONDecoder | None = None):
+    """Leaves of every record of a body: one entry per record, null for non-object records."""
+    ok, value = decode(text, decoder)
+    if not ok or value is None:
+        return []
+    items = value if isinstance(value, list) else [value]
+    out = []
+    for v in items:
+        if isinstance(v, dict):
+            leaves = []
+            _leaves(v, [], leaves)
+            out.append([{"path": p, "facts": [{"sub": s, "kind": k} for s, k in f]} for p, f in leaves])
+        else:
+            out.append(None)
+    return out
+
+
 @F.pandas_udf(BODY_SHAPE)
 def _body_shape_udf(bodies: pd.Series) -> pd.DataFrame:
     dec = strict_decoder()
@@ -179,6 +196,17 @@ def _record_leaves_udf(records: pd.Series) -> pd.Series:
     return pd.Series([record_leaves_py(r) for r in records])
 
 
+@F.pandas_udf(T.ArrayType(T.ArrayType(LEAF)))
+def _body_leaves_udf(bodies: pd.Series) -> pd.Series:
+    dec = strict_decoder()
+    return pd.Series([body_leaves_py(b, dec) for b in bodies])
+
+
+def body_leaves(body: Column) -> Column:
+    """array<array<leaf>>: the leaves of each record of a body, decoded in one pass."""
+    return _body_leaves_udf(body)
+
+
 def body_shape(body: Column) -> Column:
     """Struct(valid, truthy, is_array, n_records, kind) describing a reply body."""
     return _body_shape_udf(body)

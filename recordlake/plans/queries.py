@@ -361,7 +361,7 @@ def approx_keys_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _data_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.data_records(_t(spark, tables_dir, API_RESPONSES), keep=("response_id", "run_id"))
+    return records.record_leaf_sets(_t(spark, tables_dir, API_RESPONSES), keep=("run_id",))
 
 
 def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -514,8 +514,9 @@ def _flat_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every leaf path of the data records, joined by '_', with how many records carry it."""
-    leaves = records.leaves_of(_data_records(spark, tables_dir))
-    return leaves.groupBy(F.array_join("path", "_").alias("flat_name")).agg(F.count("*").alias("n_leaves"))
+    leaves = records.leaves_of(_data_records(spark, tables_dir), keep=("response_id", "record_index"))
+    per_record = leaves.select("response_id", "record_index", F.array_join("path", "_").alias("flat_name")).distinct()
+    return per_record.groupBy("flat_name").agg(F.count("*").alias("n_leaves"))
 
 
 def snake_case_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,3 +121,24 @@ def test_flatten_and_snake_case(spark, tables):
             names.add(("_".join(path), brute.snake("_".join(path))))
     assert canon(q.flatten_structs(spark, tables).collect()) == canon(flat.items())
     assert canon(q.snake_case_columns(spark, tables).collect()) == canon(names)
+
+
+def test_settle_rounds_edge_cases(spark):
+    from datetime import datetime
+
+    from recordlake.operators.runs import settle_rounds
+
+    def t(m):
+        return datetime(2026, 1, 1, 0, m)
+
+    rows = [
+        (1, 1, "a", t(1), 503), (2, 1, "a", t(2), 200), (3, 1, "a", t(3), 500),   # settles in round 2
+        (4, 1, "b", t(1), None), (5, 1, "b", t(2), 429), (6, 1, "b", t(3), 500), (7, 1, "b", t(4), 200),  # limit
+        (8, 1, "c", t(1), 500),                                                   # replies run out
+        (10, 1, "d", t(5), 500), (9, 1, "d", t(5), 404),                          # tie on time: id 9 first
+        (11, 1, "e", t(1), 200), (11, 1, "e", t(1), 200),                         # a stored copy
+    ]
+    df = spark.createDataFrame(rows, "response_id long, run_id long, key string, requested_at timestamp_ntz, status int")
+    got = {r["key"]: (r["rounds_used"], r["final_status"], r["settled"]) for r in settle_rounds(df, 3).collect()}
+    assert got == {"a": (2, 200, True), "b": (3, 500, False), "c": (1, 500, False), "d": (1, 404, True),
+                   "e": (1, 200, True)}
