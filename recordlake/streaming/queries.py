@@ -18,9 +18,9 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sr.reply_stream(spark, tables_dir.rstrip("/"), pattern=f"{API_RESPONSES}.parquet")
 
 
-def _classified(spark: SparkSession, tables_dir: str, name: str) -> sr.StreamOutput:
+def _classified(spark: SparkSession, tables_dir: str, name: str, outputs: tuple[str, ...]) -> sr.StreamOutput:
     out = sr.StreamOutput(new_run_dir(spark, name))
-    sr.classify_stream(spark, _stream(spark, tables_dir), out)
+    sr.classify_stream(spark, _stream(spark, tables_dir), out, outputs=outputs)
     return out
 
 
@@ -31,21 +31,21 @@ def _bronze(spark: SparkSession, tables_dir: str, name: str) -> sr.StreamOutput:
 
 
 def stream_response_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _classified(spark, tables_dir, "stream_response_classify")
+    out = _classified(spark, tables_dir, "stream_response_classify", ("classified",))
     return out.read(spark, "classified", sr.CLASSIFIED)
 
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _classified(spark, tables_dir, "stream_late_arrivals")
+    out = _classified(spark, tables_dir, "stream_late_arrivals", ("classified", "late"))
     return out.read(spark, "late", sr.LATE)
 
 
 def stream_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sr.current_counts(spark, _classified(spark, tables_dir, "stream_outcome_counts"))
+    return sr.current_counts(spark, _classified(spark, tables_dir, "stream_outcome_counts", ("counts",)))
 
 
 def stream_hourly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sr.current_hourly(spark, _classified(spark, tables_dir, "stream_hourly_outcomes"))
+    return sr.current_hourly(spark, _classified(spark, tables_dir, "stream_hourly_outcomes", ("hourly",)))
 
 
 def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

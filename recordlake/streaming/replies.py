@@ -97,24 +97,41 @@ def _late(classified: DataFrame, threshold_s: int) -> DataFrame:
     return late.select("response_id", "run_id", "key", F.floor(us / 1_000_000).cast("long").alias("delay_s"))
 
 
-def classify_stream(spark: SparkSession, stream: DataFrame, out: StreamOutput, late_after_s: int = 3600) -> None:
+ALL_OUTPUTS = ("classified", "late", "counts", "hourly")
+
+
+def classify_stream(
+    spark: SparkSession,
+    stream: DataFrame,
+    out: StreamOutput,
+    late_after_s: int = 3600,
+    outputs: tuple[str, ...] = ALL_OUTPUTS,
+) -> None:
     """Classify landing replies; also divert late ones to a side table and count outcomes.
 
-    Tables: ``classified`` (one row per reply), ``late`` (side output),
-    ``counts`` (per-batch counts per run and outcome) and ``hourly`` (per-batch
-    counts per request hour and outcome).  Late replies stay in the main outputs.
+    Tables (any subset, by ``outputs``): ``classified`` (one row per reply),
+    ``late`` (side output of replies landing more than ``late_after_s`` after
+    their request; they stay in the other outputs too), ``counts`` (per-batch
+    counts per run and outcome) and ``hourly`` (per-batch counts per request
+    hour and outcome).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         c = _classified(batch).persist()
-        out.write_batch(c.select("response_id", "run_id", "key", "outcome", "has_data"), "classified", batch_id)
-        out.write_batch(_late(c, late_after_s), "late", batch_id)
-        counts = c.groupBy("run_id", "outcome").agg(F.count("*").alias("n_replies"))
-        out.write_batch(counts, "counts", batch_id)
-        hour = F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz").alias("window_start")
-        hourly = c.groupBy(hour, "outcome").agg(F.count("*").alias("n_replies"))
-        out.write_batch(hourly, "hourly", batch_id)
-        c.unpersist()
+        try:
+            if "classified" in outputs:
+                cols = ("response_id", "run_id", "key", "outcome", "has_data")
+                out.write_batch(c.select(*cols), "classified", batch_id)
+            if "late" in outputs:
+                out.write_batch(_late(c, late_after_s), "late", batch_id)
+            if "counts" in outputs:
+                counts = c.groupBy("run_id", "outcome").agg(F.count("*").alias("n_replies"))
+                out.write_batch(counts, "counts", batch_id)
+            if "hourly" in outputs:
+                hour = F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz").alias("window_start")
+                out.write_batch(c.groupBy(hour, "outcome").agg(F.count("*").alias("n_replies")), "hourly", batch_id)
+        finally:
+            c.unpersist()
 
     run_available(distinct_landings(stream), out, handle)
 

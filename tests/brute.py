@@ -239,3 +239,37 @@ def schema_evolution_by_run(tables_dir: str) -> list[tuple]:
         seen |= per_run[run_id]
         out.append((run_id, run_date.get(run_id), len(seen), tuple(new)))
     return out
+
+
+def instant_us(text):
+    """Microseconds since the epoch of ISO-8601 text with offset, None when unreadable."""
+    import datetime as dt
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, off = m.groups()
+    try:
+        tz = dt.timezone.utc if off == "Z" else dt.timezone(
+            (1 if off[0] == "+" else -1) * dt.timedelta(hours=int(off[1:3]), minutes=int(off[4:6])))
+        t = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), int((frac or "0").ljust(6, "0")), tz)
+    except ValueError:
+        return None
+    return int(t.timestamp() * 1_000_000)
+
+
+def latest_status(rows_: list[dict]) -> dict:
+    """Per cleaned number: (situacao, data_atualizacao) of the latest version."""
+    best = {}
+    for r in rows_:
+        doc = re.sub("[^0-9]", "", r["numero_perdcomp"] or "") if r["numero_perdcomp"] is not None else None
+        if not doc:
+            continue
+        t = instant_us(r["data_atualizacao"])
+        key = (-(t if t is not None else -(2**62)), r["situacao"] is not None, r["situacao"] or "",
+               r["data_atualizacao"] is not None, r["data_atualizacao"] or "")
+        if doc not in best or key < best[doc][0]:
+            best[doc] = (key, r["situacao"], r["data_atualizacao"])
+    return {d: (v[1], v[2]) for d, v in best.items()}
