@@ -37,8 +37,8 @@ def canon(rows) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=_order)
 
 
-def oracle(tables_dir: str, name: str):
-    """(columns, rows) of the SQL oracle ``name`` over the folder's tables."""
+def sql_expected(tables_dir: str, name: str):
+    """(columns, rows) of the SQL statement ``name`` over the folder's tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

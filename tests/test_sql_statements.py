@@ -4,7 +4,7 @@ import pytest
 
 from recordlake.plans import queries as q
 from recordlake.streaming import queries as sq
-from tests.compare import SQL_DIR, assert_same, oracle
+from tests.compare import SQL_DIR, assert_same, sql_expected
 
 # Query names that share a library function with another name.
 FUNCTIONS = {
@@ -30,11 +30,11 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if library_query(p.stem) is
 
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_sql(spark, sf001, name):
-    cols, rows = oracle(sf001, name)
+    cols, rows = sql_expected(sf001, name)
     assert_same(library_query(name)(spark, sf001), cols, rows)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_sql_on_odd_rows(spark, odd, name):
-    cols, rows = oracle(odd, name)
+    cols, rows = sql_expected(odd, name)
     assert_same(library_query(name)(spark, odd), cols, rows)
