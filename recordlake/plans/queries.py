@@ -49,17 +49,21 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # ------------------------------------------------------------------ silver audits
 
 
-def layer_count(spark: SparkSession, tables_dir: str, run_date: date | str = CURATION_DATE) -> DataFrame:
+def layer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the silver, gold and serving layers (every row, repeats included)."""
+    from recordlake.operators.curate import kept_by_gold
+
     silver = _t(spark, tables_dir, FILING_RECORDS)
-    gold = curate(silver, as_date(run_date))
+    # Gold keeps exactly the rows its filter keeps, so one scan of silver counts both layers.
+    kept = F.coalesce(kept_by_gold(F.col("numero_perdcomp")), F.lit(False))
+    both = silver.agg(F.count("*").alias("silver"), F.count_if(kept).alias("gold"))
+    layers = both.select(F.explode(F.array(
+        F.struct(F.lit("silver").alias("layer"), F.col("silver").alias("n_rows")),
+        F.struct(F.lit("gold").alias("layer"), F.col("gold").alias("n_rows")),
+    )).alias("l")).select("l.layer", "l.n_rows")
     serving_rows = _t(spark, tables_dir, SERVING_FILINGS)
-    counts = [
-        silver.agg(F.count("*").alias("n_rows")).select(F.lit("silver").alias("layer"), "n_rows"),
-        gold.agg(F.count("*").alias("n_rows")).select(F.lit("gold").alias("layer"), "n_rows"),
-        serving_rows.agg(F.count("*").alias("n_rows")).select(F.lit("serving").alias("layer"), "n_rows"),
-    ]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    served = serving_rows.agg(F.count("*").alias("n_rows")).select(F.lit("serving").alias("layer"), "n_rows")
+    return layers.unionByName(served)
 
 
 def distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,7 +379,7 @@ def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _record_schema(spark: SparkSession, recs: DataFrame) -> DataFrame:
     leaves = records.leaves_of(recs)
-    merged = records.leaf_kinds(leaves).collect()
+    merged = records.collect_leaf_kinds(leaves)
     by_path = records.assemble_types(merged)
     per_name: dict[str, list[str]] = {}
     for path, (type_name, _) in by_path.items():
