@@ -129,6 +129,53 @@ def curate_gold(spark: SparkSession, silver: DataFrame, gold_path: str, run_date
     return read_snapshot(spark, gold_path, fmt)
 
 
+def fetch_window(
+    spark: SparkSession,
+    key_lines: DataFrame,
+    list_name: str,
+    start,
+    end,
+    spec,
+    lake: Lake,
+    run_id: int | None = None,
+) -> DataFrame:
+    """Send the window's requests (one per distinct listed key) and return them as stored replies.
+
+    Replies are appended to the lake's fetch log.  Keys whose logged reply is
+    already settled (a status that is not a transient failure) are not sent
+    again, so a stopped run resumes where it left off.  The result has the
+    stored-reply layout: one row per key, its latest reply, with a response id
+    derived from the key and the request time.
+    """
+    from recordlake.operators.replies import is_transient
+    from recordlake.sources.fetch import fetch_and_store
+
+    keys = listed_key_set(key_lines, list_name)
+    requests = keys.select(
+        F.xxhash64("key").alias("line_id"), "key", F.lit(start).alias("start_date"), F.lit(end).alias("end_date")
+    )
+    log_path = lake.path("fetch_log")
+    if lake.done(spark, "fetch_log"):
+        settled = spark.read.parquet(log_path).filter(~is_transient(F.col("status"))).select("key")
+        requests = requests.join(settled, "key", "left_anti")
+    log = fetch_and_store(spark, requests, spec, log_path)
+    latest = log.groupBy("key").agg(
+        F.max(F.struct("requested_at", "status", "body", "error", "elapsed_ms", "start_date", "end_date")).alias("r")
+    )
+    return latest.select(
+        F.xxhash64("key", "r.requested_at").alias("response_id"),
+        F.lit(run_id).cast("long").alias("run_id"),
+        "key",
+        "r.start_date",
+        "r.end_date",
+        "r.requested_at",
+        "r.status",
+        "r.body",
+        "r.error",
+        "r.elapsed_ms",
+    )
+
+
 def full_refresh(
     spark: SparkSession,
     key_lines: DataFrame,
@@ -141,10 +188,11 @@ def full_refresh(
 ) -> DataFrame:
     """One dated run: lookback window, replies, manifest, bronze, silver, gold, serving append.
 
-    ``replies`` is the source of answers for the window's requests (stored
-    replies or the output of a keyed fetch).  Layers already committed by an
-    earlier, stopped attempt on the same lake are reused, so answered keys are
-    not requested again and finished layers are not rebuilt.
+    ``replies`` is the source of answers for the window's requests: stored
+    replies, or the result of :func:`fetch_window` for a live fetch.  Layers
+    already committed by an earlier, stopped attempt on the same lake are
+    reused, so answered keys are not requested again and finished layers are
+    not rebuilt.
     """
     start, end = lookback_range(run_date, lookback_days)
     if not lake.done(spark, "replies"):

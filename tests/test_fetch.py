@@ -80,3 +80,27 @@ def test_rate_is_paced_per_task():
 def test_default_rate_and_timeout():
     spec = FetchSpec("https://example.invalid/{key}")
     assert spec.rate == 0.5 and spec.timeout_s == 20.0
+
+
+def test_refresh_with_live_fetch_resumes(spark, sf001, scratch_dir):
+    from recordlake.plans import jobs
+    from recordlake.plans.serving import PathTable
+
+    key_lines = spark.read.parquet(f"{sf001}/key_lines.parquet")
+    lake = jobs.Lake(scratch_dir + "/lake")
+    spec = FetchSpec("stub://svc/{key}", ScriptedService, rate=1e4, partitions=2)
+    start, end = dt.date(2026, 2, 27), dt.date(2026, 3, 1)
+    first = jobs.fetch_window(spark, key_lines, "lista_norte", start, end, spec, lake)
+    n_keys = jobs.listed_key_set(key_lines, "lista_norte").count()
+    assert first.count() == n_keys
+    logged = spark.read.parquet(lake.path("fetch_log")).count()
+    assert logged == n_keys
+    # A restart sends only the keys whose reply was a transient failure (503 or no reply).
+    again = jobs.fetch_window(spark, key_lines, "lista_norte", start, end, spec, lake)
+    transient = first.filter(F.col("status").isNull() | (F.col("status") >= 500)).count()
+    assert spark.read.parquet(lake.path("fetch_log")).count() == logged + transient
+    assert again.count() == n_keys
+    target = PathTable(scratch_dir + "/serving")
+    out = jobs.full_refresh(spark, key_lines, again, target, lake, end, "lista_norte")
+    assert out.count() == lake.read(spark, "gold").count()
+    assert lake.read(spark, "bronze").count() > 0
