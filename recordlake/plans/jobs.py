@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.functions.keys import normalize_key
-from recordlake.operators.curate import curate
+from recordlake.operators.curate import cast_failures, curate
 from recordlake.operators.keylists import lookback_range, scan_lines
 from recordlake.operators.records import explode_records, flatten_records, infer_bronze_schema
 from recordlake.operators.replies import coverage
@@ -176,6 +176,17 @@ def fetch_window(
     )
 
 
+def curate_with_quarantine(spark: SparkSession, silver: DataFrame, lake: Lake, run_date: date) -> DataFrame:
+    """Write gold and, beside it, the quarantine of kept rows whose conversions failed.
+
+    Returns the quarantine read back: cleaned number, raw company key, raw
+    filing time and which conversion failed.
+    """
+    lake.write(curate(silver, run_date), "gold")
+    lake.write(cast_failures(silver), "gold_quarantine")
+    return lake.read(spark, "gold_quarantine")
+
+
 def full_refresh(
     spark: SparkSession,
     key_lines: DataFrame,

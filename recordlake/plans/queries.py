@@ -121,11 +121,10 @@ def layer_preview(spark: SparkSession, tables_dir: str, run_date: date | str = C
     return gold.orderBy(*[F.col(c).asc_nulls_first() for c in GOLD_COLUMNS]).limit(n)
 
 
-def gold_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gold_cast_failures(spark: SparkSession, tables_dir: str, run_date: date | str = CURATION_DATE) -> DataFrame:
     """Kept gold rows with a failed key or date conversion, written to a quarantine beside gold."""
-    root = new_run_dir(spark, "gold_cast_failures")
-    write_snapshot(cast_failures(_t(spark, tables_dir, FILING_RECORDS)), root + "/gold_quarantine")
-    return spark.read.parquet(root + "/gold_quarantine")
+    lake = jobs.Lake(new_run_dir(spark, "gold_cast_failures"))
+    return jobs.curate_with_quarantine(spark, _t(spark, tables_dir, FILING_RECORDS), lake, as_date(run_date))
 
 
 def incremental_gold(spark: SparkSession, tables_dir: str, run_date: date | str = REPLAY_RUN_DATE) -> DataFrame:

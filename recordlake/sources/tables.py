@@ -32,28 +32,33 @@ def read_key_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Key-list text files read as lines, one row per line.
 
     Columns match the ``key_lines`` table: ``line_id`` (unique, not contiguous),
-    ``list_name`` (the file name without extension), ``line_no`` (1-based
-    position within the file) and ``line`` (the raw text).  Positions come from
+    ``list_name`` (a ``list_name=`` folder when the files are laid out that
+    way, else the file name without extension), ``line_no`` (1-based position
+    within the file) and ``line`` (the raw text).  Positions come from
     per-split line counts, as ``zipWithIndex`` does, so no file is funnelled
     through one task.  Spark's text reader splits on LF, CR LF and CR.
     """
-    raw = spark.read.text(paths).select(
+    text = spark.read.text(paths)
+    name = F.col("list_name") if "list_name" in text.columns else F.regexp_extract(
+        F.input_file_name(), r"([^/]+?)(?:\.[^./]*)?$", 1
+    )
+    raw = text.select(
         F.col("value").alias("line"),
+        name.alias("list_name"),
         F.input_file_name().alias("file"),
         F.spark_partition_id().alias("split"),
         F.monotonically_increasing_id().alias("line_id"),
     )
-    splits = raw.groupBy("file", "split").agg(
+    splits = raw.groupBy("file", "list_name", "split").agg(
         F.min("line_id").alias("first_id"), F.count("*").alias("n")
     )
     w = Window.partitionBy("file").orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "file", "split", "first_id", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset")
     )
-    name = F.regexp_extract(F.col("file"), r"([^/]+?)(?:\.[^./]*)?$", 1)
     return raw.join(offsets, ["file", "split"]).select(
         "line_id",
-        name.alias("list_name"),
+        "list_name",
         (F.col("offset") + F.col("line_id") - F.col("first_id") + 1).cast("int").alias("line_no"),
         "line",
     )
