@@ -159,23 +159,65 @@ def fetch_window(
         settled = spark.read.parquet(log_path).filter(~is_transient(F.col("status"))).select("key")
         requests = requests.join(settled, "key", "left_anti")
     log = fetch_and_store(spark, requests, spec, log_path)
-    latest = log.groupBy("key").agg(
-        F.max(F.struct("requested_at", "status", "body", "error", "elapsed_ms", "start_date", "end_date")).alias("r")
-    )
-    return latest.select(
-        F.xxhash64("key", "r.requested_at").alias("response_id"),
+    latest = log.groupBy("key").agg(F.max(F.struct(*_LOGGED)).alias("r"))
+    return as_stored_replies(latest.select("key", "r.*"), run_id)
+
+
+# Fetch-log columns carried into stored replies, request time first so a max picks the latest.
+_LOGGED = ("requested_at", "status", "body", "error", "elapsed_ms", "start_date", "end_date")
+
+
+def as_stored_replies(fetched: DataFrame, run_id: int | None, attempt: int = 1) -> DataFrame:
+    """Fetch results in the stored-reply layout; the response id derives from key and request time."""
+    landed = F.col("requested_at") + F.make_dt_interval(secs=F.col("elapsed_ms") / F.lit(1000))
+    return fetched.select(
+        F.xxhash64("key", "requested_at").alias("response_id"),
         F.lit(run_id).cast("long").alias("run_id"),
         "key",
-        "r.start_date",
-        "r.end_date",
-        "r.requested_at",
-        "r.status",
-        "r.body",
-        "r.error",
-        "r.elapsed_ms",
+        "start_date",
+        "end_date",
+        F.lit(attempt).cast("int").alias("attempt"),
+        "requested_at",
+        landed.alias("landed_at"),
+        "status",
+        "body",
+        "error",
+        "elapsed_ms",
     )
 
 
+def resume_run(
+    spark: SparkSession,
+    key_lines: DataFrame,
+    run: DataFrame,
+    replies_path: str,
+    spec,
+) -> DataFrame:
+    """Send the requests of a stopped run that lack a settled reply; append their replies.
+
+    ``run`` is the run's row of ``fetch_runs``; ``replies_path`` holds the stored
+    replies.  Only unsettled keys are sent, as attempt ``max(attempt) + 1`` of
+    the run, and the new replies are appended to the stored replies.  Returns
+    the replies that were added.
+    """
+    from recordlake.operators.runs import unsettled_requests
+    from recordlake.sources.fetch import fetch_replies
+
+    stored = spark.read.parquet(replies_path)
+    run_id = run.select("run_id").first()[0]
+    todo = unsettled_requests(key_lines, run, stored)
+    requests = todo.select(F.xxhash64("key").alias("line_id"), "key", "start_date", "end_date")
+    previous = stored.filter(F.col("run_id") == run_id).agg(F.max("attempt")).first()[0] or 0
+    fetched = fetch_replies(requests, spec).select(*_LOGGED, "key")
+    added = as_stored_replies(fetched, run_id, previous + 1)
+    # Stage the new replies first: the fetch runs once and never reads the table it extends.
+    staged_path = f"{replies_path.rstrip('/')}_resume_{run_id}_{previous + 1}"
+    added.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    staged.select(*stored.columns).write.mode("append").parquet(replies_path)
+    return staged
+
+
 def curate_with_quarantine(spark: SparkSession, silver: DataFrame, lake: Lake, run_date: date) -> DataFrame:
     """Write gold and, beside it, the quarantine of kept rows whose conversions failed.
 

@@ -104,3 +104,22 @@ def test_refresh_with_live_fetch_resumes(spark, sf001, scratch_dir):
     out = jobs.full_refresh(spark, key_lines, again, target, lake, end, "lista_norte")
     assert out.count() == lake.read(spark, "gold").count()
     assert lake.read(spark, "bronze").count() > 0
+
+
+def test_resume_run_sends_only_unsettled(spark, sf001, scratch_dir):
+    from recordlake.operators.runs import unsettled_requests
+    from recordlake.plans import jobs
+
+    key_lines = spark.read.parquet(f"{sf001}/key_lines.parquet")
+    runs = spark.read.parquet(f"{sf001}/fetch_runs.parquet")
+    replies_path = scratch_dir + "/replies"
+    spark.read.parquet(f"{sf001}/api_responses.parquet").write.parquet(replies_path)
+    run = runs.filter(F.col("state") == "running")
+    before = unsettled_requests(key_lines, run, spark.read.parquet(replies_path)).count()
+    spec = FetchSpec("stub://svc/{key}", ScriptedService, rate=1e4, partitions=2)
+    added = jobs.resume_run(spark, key_lines, run, replies_path, spec)
+    assert added.count() == before > 0
+    after = unsettled_requests(key_lines, run, spark.read.parquet(replies_path)).count()
+    transient = added.filter(F.col("status").isNull() | (F.col("status") >= 500)).count()
+    assert after == transient
+    assert added.select("attempt").distinct().count() == 1
