@@ -67,42 +67,52 @@ def layer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw document numbers in silver, exactly as stored; null counts as one value."""
     return audit.distinct_ids(_t(spark, tables_dir, FILING_RECORDS))
 
 
 def distinct_invalid_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw document numbers the audit reports as invalid (null, blank or 'null')."""
     return audit.distinct_invalid_ids(_t(spark, tables_dir, FILING_RECORDS))
 
 
 def invalid_id_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows whose document number the audit reports as invalid, unchanged and with repeats."""
     return audit.invalid_id_rows(_t(spark, tables_dir, FILING_RECORDS))
 
 
 def gold_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw number gold drops, marked 'reported_invalid' or 'silent', with its row count."""
     return audit.gold_rejects(_t(spark, tables_dir, FILING_RECORDS))
 
 
 def silver_gold_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row reconciling silver with gold: kept, reported and silent drops, failed conversions."""
     return audit.silver_gold_reconcile(_t(spark, tables_dir, FILING_RECORDS))
 
 
 def silver_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per silver column: rows, nulls, distinct values and blank texts."""
     return audit.column_profile(_t(spark, tables_dir, FILING_RECORDS))
 
 
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows stored more than once, identical in every column, with their copy count."""
     return audit.exact_duplicates(_t(spark, tables_dir, FILING_RECORDS))
 
 
 def document_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document number: the status of its latest version and how many versions it has."""
     return documents.latest_status(_t(spark, tables_dir, FILING_RECORDS))
 
 
 def document_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document number and status: when the status was first and last seen (UTC)."""
     return documents.status_history(_t(spark, tables_dir, FILING_RECORDS))
 
 
 def conflicting_document_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose versions disagree on type, credit, company key or filing date."""
     return documents.conflicting_versions(_t(spark, tables_dir, FILING_RECORDS))
 
 
@@ -150,31 +160,38 @@ def silver_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company in the serving table: raw and normalised name spellings."""
     return serving.company_name_variants(_t(spark, tables_dir, SERVING_FILINGS))
 
 
 def serving_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving rows loaded more than once, identical in every column, with their copy count."""
     return audit.exact_duplicates(_t(spark, tables_dir, SERVING_FILINGS))
 
 
 def top_companies_by_filings(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` companies with most distinct documents in the serving table, ranked."""
     return serving.top_companies(_t(spark, tables_dir, SERVING_FILINGS), n)
 
 
 def filings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct documents per filing month and normalised document type in the serving table."""
     return serving.filings_by_month(_t(spark, tables_dir, SERVING_FILINGS))
 
 
 def filings_by_credit_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct documents per normalised credit type and status in the serving table."""
     return serving.filings_by_credit_status(_t(spark, tables_dir, SERVING_FILINGS))
 
 
 def serving_reconcile(spark: SparkSession, tables_dir: str, run_date: date | str = CURATION_DATE) -> DataFrame:
+    """Freshly curated gold against the serving table per document: row counts and status sets."""
     gold = curate(_t(spark, tables_dir, FILING_RECORDS), as_date(run_date))
     return serving.serving_reconcile(gold, _t(spark, tables_dir, SERVING_FILINGS))
 
 
 def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company: serving rows and a sketch estimate of its distinct documents."""
     return sketches.approx_documents_per_company(_t(spark, tables_dir, SERVING_FILINGS))
 
 
@@ -182,6 +199,7 @@ def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def key_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key-list lines stripped of Unicode white space, blank lines dropped."""
     return keylists.scan_lines(_t(spark, tables_dir, KEY_LINES))
 
 
@@ -191,6 +209,7 @@ def normalize_key_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_list_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct normalised keys with how many lines, lists and spellings carry each."""
     return keylists.dedup_keys(_t(spark, tables_dir, KEY_LINES))
 
 
@@ -254,6 +273,7 @@ def key_list_vs_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keys_without_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed keys that never received a data reply, with their number of replies."""
     listed = keylists.listed_keys(_t(spark, tables_dir, KEY_LINES))
     return runs.keys_without_data(listed, _t(spark, tables_dir, API_RESPONSES))
 
@@ -262,6 +282,7 @@ def keys_without_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct stored reply with its outcome and whether it carries data."""
     return replies.classify_replies(_t(spark, tables_dir, API_RESPONSES))
 
 
@@ -275,14 +296,17 @@ def coverage_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: replies and distinct keys with and without data."""
     return runs.key_coverage(_t(spark, tables_dir, API_RESPONSES))
 
 
 def outcome_counts_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and outcome: replies and distinct keys."""
     return runs.outcome_counts(_t(spark, tables_dir, API_RESPONSES))
 
 
 def retry_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose latest reply in a run failed transiently, ready to be sent again."""
     return runs.retry_plan(_t(spark, tables_dir, API_RESPONSES))
 
 
@@ -292,22 +316,27 @@ def fetch_until_settled(spark: SparkSession, tables_dir: str, max_rounds: int =
 
 
 def key_fetch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key as sent: requests, data replies, request span, latest outcome, last data run date."""
     return runs.key_fetch_history(_t(spark, tables_dir, API_RESPONSES), _t(spark, tables_dir, FETCH_RUNS))
 
 
 def missed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled dates (odd days of the month) without a successful run, with the attempts made."""
     return runs.missed_runs(_t(spark, tables_dir, FETCH_RUNS))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch run: state, replies, keys, request span and duration."""
     return runs.run_summary(_t(spark, tables_dir, FETCH_RUNS), _t(spark, tables_dir, API_RESPONSES))
 
 
 def late_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies that reached storage more than an hour after their request."""
     return runs.late_replies(_t(spark, tables_dir, API_RESPONSES))
 
 
 def fetch_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests sent per run and minute, to check that the rate limit held."""
     return runs.fetch_rate_profile(_t(spark, tables_dir, API_RESPONSES))
 
 
@@ -341,22 +370,27 @@ def body_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored reply per request: the latest to land for each run, key and date range."""
     return runs.response_dedup(_t(spark, tables_dir, API_RESPONSES))
 
 
 def duplicate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies stored more than once, with their number of copies."""
     return runs.duplicate_responses(_t(spark, tables_dir, API_RESPONSES))
 
 
 def response_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: replies and estimated median and tail round-trip times."""
     return sketches.latency_quantiles(_t(spark, tables_dir, API_RESPONSES))
 
 
 def body_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outcome: replies with a body, estimated size quantiles and the exact maximum."""
     return sketches.body_size_quantiles(_t(spark, tables_dir, API_RESPONSES))
 
 
 def approx_keys_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: stored rows and a sketch estimate of its distinct keys."""
     return sketches.approx_keys_per_run(_t(spark, tables_dir, API_RESPONSES))
 
 
@@ -409,6 +443,7 @@ def record_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze column names reached from two or more distinct source fields."""
     return records.name_collisions(records.leaves_of(_data_records(spark, tables_dir)))
 
 

@@ -31,27 +31,33 @@ def _bronze(spark: SparkSession, tables_dir: str, name: str) -> sr.StreamOutput:
 
 
 def stream_response_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing replies classified once each, surviving restarts."""
     out = _classified(spark, tables_dir, "stream_response_classify", ("classified",))
     return out.read(spark, "classified", sr.CLASSIFIED)
 
 
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Side table of replies landing more than an hour late, while all replies are classified."""
     out = _classified(spark, tables_dir, "stream_late_arrivals", ("classified", "late"))
     return out.read(spark, "late", sr.LATE)
 
 
 def stream_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts of landing replies per run and outcome."""
     return sr.current_counts(spark, _classified(spark, tables_dir, "stream_outcome_counts", ("counts",)))
 
 
 def stream_hourly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of landing replies per request hour and outcome, late landings included."""
     return sr.current_hourly(spark, _classified(spark, tables_dir, "stream_hourly_outcomes", ("hourly",)))
 
 
 def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows of landing replies, exactly once per reply, surviving restarts."""
     out = _bronze(spark, tables_dir, "stream_bronze_ingest")
     return out.read(spark, "bronze", ", ".join(f"{c} string" for c in sr.BRONZE_COLUMNS)).select(*sr.BRONZE_COLUMNS)
 
 
 def stream_latest_document_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest known status per document number, maintained from landing replies."""
     return sr.current_latest(spark, _bronze(spark, tables_dir, "stream_latest_document_status"))
