@@ -21,9 +21,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.keys import normalize_key
-from recordlake.functions.text import code_points
+from recordlake.functions.text import code_points, utf8_bytes
 from recordlake.operators import audit, documents, keylists, records, replies, runs, serving, sketches
-from recordlake.operators.curate import GOLD_COLUMNS, GOLD_SCHEMA, cast_failures, curate, in_lookback
+from recordlake.operators.curate import GOLD_COLUMNS, GOLD_SCHEMA, curate, in_lookback
 from recordlake.plans import jobs
 from recordlake.plans.layers import export_delimited, read_delimited, write_snapshot
 from recordlake.session import as_date, new_run_dir
@@ -343,7 +343,7 @@ def fetch_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_keys_by_body_bytes(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` keys whose distinct replies carry the most body bytes."""
     r = _t(spark, tables_dir, API_RESPONSES)
-    sized = r.select("response_id", "key", F.octet_length("body").cast("long").alias("bytes"))
+    sized = r.select("response_id", "key", utf8_bytes(F.col("body")).alias("bytes"))
     d = replies.distinct_replies(sized, "key", "bytes")
     per_key = d.groupBy("key").agg(
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("total_bytes"), F.count("*").alias("n_replies")

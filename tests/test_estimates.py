@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from recordlake.operators.curate import GOLD_COLUMNS, curate
 from recordlake.operators.serving import upsert_candidates
