@@ -95,18 +95,19 @@ def canonical(value) -> str:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
 
 
-def _records(text, decoder):
-    """Bronze records of a body: one entry per array element, else one entry.
+RECORD_AND_SHAPE = T.StructType(
+    [T.StructField("record", T.StringType()), T.StructField("signature", T.StringType())]
+)
 
-    Objects are given as canonical JSON text; null and non-object entries as
-    null, which flatten to all-null rows.  Bodies that do not decode, ``null``
-    and ``[]`` yield no record.
-    """
+
+def _records_and_shapes(text, decoder, signature=None):
+    """Bronze records of a body with their shape signatures, from one decode."""
+    signature = signature or shape_signature
     ok, value = decode(text, decoder)
     if not ok or value is None:
         return []
     items = value if isinstance(value, list) else [value]
-    return [canonical(v) if isinstance(v, dict) else None for v in items]
+    return [(canonical(v), signature(v)) if isinstance(v, dict) else (None, None) for v in items]
 
 
 def _scalar_kind(v) -> str:
@@ -149,33 +150,100 @@ def _leaves(obj, prefix, out):
             out.append((path, facts))
 
 
-def record_leaves_py(text: str | None):
-    """Leaves of one record: field path and the kinds of value found below it."""
-    if text is None:
-        return None
-    value = json.loads(text)
-    if not isinstance(value, dict):
-        return None
-    out = []
-    _leaves(value, [], out)
-    return [{"path": p, "facts": [{"sub": s, "kind": k} for s, k in f]} for p, f in out]
+def shape_signature(obj: dict) -> str:
+    """Canonical text of a record's shape: each leaf path with the set of kinds found below it.
+
+    Records of the same shape share one signature whatever their values or
+    array lengths, so Spark can count records per shape and expand only the
+    distinct shapes into leaves.  The text is JSON of
+    ``array<struct<path: array<string>, facts: array<struct<sub: array<string>, kind: string>>>>``.
+    """
+    leaves = []
+    _leaves(obj, [], leaves)
+    items = sorted((p, sorted({(tuple(sub), kind) for sub, kind in facts})) for p, facts in leaves)
+    return json.dumps(
+        [{"path": p, "facts": [{"sub": list(sub), "kind": kind} for sub, kind in f]} for p, f in items],
+        ensure_ascii=False,
+        separators=(",", ":"),
+    )
+
+
+def _descriptor(v):
+    """Hashable shape of a value: kinds of scalars, sorted fields of objects, kind sets of arrays."""
+    if isinstance(v, dict):
+        return ("{", tuple(sorted((k, _descriptor(x)) for k, x in v.items())))
+    if isinstance(v, list):
+        return ("[", frozenset(_descriptor(e) for e in v))
+    return _scalar_kind(v)
+
+
+def _descriptor_facts(d, sub, out):
+    if isinstance(d, str):
+        out.add((sub, d))
+    elif d[0] == "[":
+        out.add((sub, "array"))
+        for e in d[1]:
+            _descriptor_facts(e, sub + ("[]",), out)
+    else:
+        out.add((sub, "object"))
+        for k, x in d[1]:
+            _descriptor_facts(x, sub + (k,), out)
+
+
+def _descriptor_leaves(d, prefix, out):
+    for k, x in d[1]:
+        path = prefix + [k]
+        if not isinstance(x, str) and x[0] == "{":
+            if x[1]:
+                _descriptor_leaves(x, path, out)
+            continue
+        facts = set()
+        _descriptor_facts(x, (), facts)
+        out.append((path, sorted(facts)))
+
+
+def signature_of_descriptor(d) -> str:
+    """The shape signature (see :func:`shape_signature`) of an object's descriptor."""
+    leaves = []
+    _descriptor_leaves(d, [], leaves)
+    leaves.sort()
+    return json.dumps(
+        [{"path": p, "facts": [{"sub": list(sub), "kind": kind} for sub, kind in f]} for p, f in leaves],
+        ensure_ascii=False,
+        separators=(",", ":"),
+    )
+
+
+class SignatureCache:
+    """Signatures by shape descriptor: records of one shape build their text once."""
 
+    def __init__(self):
+        self._by_shape: dict = {}
 
-def body_leaves_py(text: str | None, decoder: json.JSONDecoder | None = None):
-    """Leaves of every record of a body: one entry per record, null for non-object records."""
+    def __call__(self, obj: dict) -> str:
+        d = _descriptor(obj)
+        sig = self._by_shape.get(d)
+        if sig is None:
+            sig = self._by_shape[d] = signature_of_descriptor(d)
+        return sig
+
+
+def body_signatures_py(text: str | None, decoder: json.JSONDecoder | None = None, signature=None):
+    """Shape signature of every record of a body; null for non-object records."""
+    signature = signature or shape_signature
     ok, value = decode(text, decoder)
     if not ok or value is None:
         return []
     items = value if isinstance(value, list) else [value]
-    out = []
-    for v in items:
-        if isinstance(v, dict):
-            leaves = []
-            _leaves(v, [], leaves)
-            out.append([{"path": p, "facts": [{"sub": s, "kind": k} for s, k in f]} for p, f in leaves])
-        else:
-            out.append(None)
-    return out
+    return [signature(v) if isinstance(v, dict) else None for v in items]
+
+
+def record_signature_py(text: str | None, signature=None):
+    """Shape signature of one record given as JSON text (null for non-objects)."""
+    if text is None:
+        return None
+    value = json.loads(text)
+    return (signature or shape_signature)(value) if isinstance(value, dict) else None
 
 
 @F.pandas_udf(BODY_SHAPE)
@@ -185,38 +253,44 @@ def _body_shape_udf(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["valid", "truthy", "is_array", "n_records", "kind"])
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _body_records_udf(bodies: pd.Series) -> pd.Series:
-    dec = strict_decoder()
-    return pd.Series([_records(b, dec) for b in bodies])
+@F.pandas_udf(T.ArrayType(RECORD_AND_SHAPE))
+def _body_records_and_shapes_udf(bodies: pd.Series) -> pd.Series:
+    dec, cache = strict_decoder(), SignatureCache()
+    return pd.Series([_records_and_shapes(b, dec, cache) for b in bodies])
 
 
-@F.pandas_udf(T.ArrayType(LEAF))
-def _record_leaves_udf(records: pd.Series) -> pd.Series:
-    return pd.Series([record_leaves_py(r) for r in records])
+def body_records_and_shapes(body: Column) -> Column:
+    """array<struct<record, signature>>: each record of a body as JSON text with its shape."""
+    return _body_records_and_shapes_udf(body)
 
 
-@F.pandas_udf(T.ArrayType(T.ArrayType(LEAF)))
-def _body_leaves_udf(bodies: pd.Series) -> pd.Series:
-    dec = strict_decoder()
-    return pd.Series([body_leaves_py(b, dec) for b in bodies])
+def body_shape(body: Column) -> Column:
+    """Struct(valid, truthy, is_array, n_records, kind) describing a reply body."""
+    return _body_shape_udf(body)
+
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _body_signatures_udf(bodies: pd.Series) -> pd.Series:
+    dec, cache = strict_decoder(), SignatureCache()
+    return pd.Series([body_signatures_py(b, dec, cache) for b in bodies])
 
-def body_leaves(body: Column) -> Column:
-    """array<array<leaf>>: the leaves of each record of a body, decoded in one pass."""
-    return _body_leaves_udf(body)
 
+@F.pandas_udf(T.StringType())
+def _record_signature_udf(records: pd.Series) -> pd.Series:
+    cache = SignatureCache()
+    return pd.Series([record_signature_py(r, cache) for r in records])
 
-def body_shape(body: Column) -> Column:
-    """Struct(valid, truthy, is_array, n_records, kind) describing a reply body."""
-    return _body_shape_udf(body)
+
+def body_signatures(body: Column) -> Column:
+    """array<string>: the shape signature of each record of a body, decoded in one pass."""
+    return _body_signatures_udf(body)
 
 
-def body_records(body: Column) -> Column:
-    """array<string>: canonical JSON of each record of a body (null for non-objects)."""
-    return _body_records_udf(body)
+def record_signature(record: Column) -> Column:
+    """string: the shape signature of a record given as canonical JSON text."""
+    return _record_signature_udf(record)
 
 
-def record_leaves(record: Column) -> Column:
-    """array<struct<path, facts>>: the leaves of a record given as JSON text."""
-    return _record_leaves_udf(record)
+def signature_leaves(signature: Column) -> Column:
+    """array<struct<path, facts>>: the leaves of a shape signature, parsed by Spark."""
+    return F.from_json(signature, T.ArrayType(LEAF))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from recordlake.functions.json_values import signature_leaves
 from recordlake.functions.keys import normalize_key
 from recordlake.functions.text import code_points, utf8_bytes
 from recordlake.operators import audit, documents, keylists, records, replies, runs, serving, sketches
@@ -397,22 +398,23 @@ def approx_keys_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ records and schema drift
 
 
-def _data_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.record_leaf_sets(_t(spark, tables_dir, API_RESPONSES), keep=("run_id",))
+def _shape_counts(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records of data replies counted per shape (and per ``keep`` column)."""
+    shapes = records.record_shapes(_t(spark, tables_dir, API_RESPONSES), keep=("run_id",))
+    return records.shape_counts(shapes, keep)
 
 
 def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat bronze schema of all data replies: column, type and records holding it."""
-    recs = _data_records(spark, tables_dir).persist()
+    counts = _shape_counts(spark, tables_dir).persist()
     try:
-        return _record_schema(spark, recs)
+        return _record_schema(spark, counts)
     finally:
-        recs.unpersist()
+        counts.unpersist()
 
 
-def _record_schema(spark: SparkSession, recs: DataFrame) -> DataFrame:
-    leaves = records.leaves_of(recs)
-    merged = records.collect_leaf_kinds(leaves)
+def _record_schema(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    merged = records.collect_leaf_kinds(records.leaves_of(counts))
     by_path = records.assemble_types(merged)
     per_name: dict[str, list[str]] = {}
     for path, (type_name, _) in by_path.items():
@@ -421,22 +423,21 @@ def _record_schema(spark: SparkSession, recs: DataFrame) -> DataFrame:
         [(n, records.merge_column_types(t)) for n, t in sorted(per_name.items())],
         "column_name string, data_type string",
     )
-    counts = records.record_column_names(recs).groupBy("column_name").agg(F.count("*").alias("n_records"))
-    out = types.join(counts, "column_name", "left").select(
+    held = records.column_counts(counts).groupBy("column_name").agg(F.sum("n").alias("n_records"))
+    out = types.join(held, "column_name", "left").select(
         "column_name", "data_type", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records")
     )
-    # One row per column: small enough to hold, so the cached records can be released.
+    # One row per column: small enough to hold, so the cached shape counts can be released.
     return spark.createDataFrame(out.collect(), out.schema)
 
 
 def record_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per flattened column: records carrying it, first and last run date it appears in."""
-    recs = _data_records(spark, tables_dir)
     runs_df = _t(spark, tables_dir, FETCH_RUNS).select("run_id", "run_date")
-    names = records.record_column_names(recs, keep=("run_id",))
+    names = records.column_counts(_shape_counts(spark, tables_dir, keep=("run_id",)), keep=("run_id",))
     dated = names.join(runs_df, "run_id", "left")
     return dated.groupBy("column_name").agg(
-        F.count("*").alias("n_records"),
+        F.sum("n").cast("long").alias("n_records"),
         F.min("run_date").alias("first_run_date"),
         F.max("run_date").alias("last_run_date"),
     )
@@ -444,14 +445,14 @@ def record_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze column names reached from two or more distinct source fields."""
-    return records.name_collisions(records.leaves_of(_data_records(spark, tables_dir)))
+    return records.name_collisions(records.leaves_of(_shape_counts(spark, tables_dir)))
 
 
 def schema_evolution_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the column set grows run by run, in run-date order."""
-    recs = _data_records(spark, tables_dir)
     runs_df = _t(spark, tables_dir, FETCH_RUNS).select("run_id", "run_date")
-    per_run = records.record_column_names(recs, keep=("run_id",)).distinct().join(runs_df, "run_id", "left")
+    names = records.column_counts(_shape_counts(spark, tables_dir, keep=("run_id",)), keep=("run_id",))
+    per_run = names.select("run_id", "column_name").distinct().join(runs_df, "run_id", "left")
     first = per_run.groupBy("column_name").agg(F.min(F.struct("run_date", "run_id")).alias("f"))
     new_per_run = first.groupBy(F.col("f.run_id").alias("run_id")).agg(
         F.sort_array(F.collect_list("column_name")).alias("new_columns")
@@ -546,15 +547,17 @@ def explode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _flat_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    leaves = records.leaves_of(_data_records(spark, tables_dir))
+    leaves = records.leaves_of(_shape_counts(spark, tables_dir))
     return leaves.select(F.array_join("path", "_").alias("flat_name"), "column_name").distinct()
 
 
 def flatten_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every leaf path of the data records, joined by '_', with how many records carry it."""
-    leaves = records.leaves_of(_data_records(spark, tables_dir), keep=("response_id", "record_index"))
-    per_record = leaves.select("response_id", "record_index", F.array_join("path", "_").alias("flat_name")).distinct()
-    return per_record.groupBy("flat_name").agg(F.count("*").alias("n_leaves"))
+    counts = _shape_counts(spark, tables_dir)
+    leaves = signature_leaves(F.col("signature"))
+    flat = F.array_distinct(F.transform(leaves, lambda leaf: F.array_join(leaf["path"], "_")))
+    per_shape = counts.select("n", F.explode(flat).alias("flat_name"))
+    return per_shape.groupBy("flat_name").agg(F.sum("n").cast("long").alias("n_leaves"))
 
 
 def snake_case_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

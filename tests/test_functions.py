@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recordlake.functions.casts import lenient_date, lenient_long, parse_instant, utc_wall_clock
-from recordlake.functions.json_values import decode, record_leaves_py
+from recordlake.functions.json_values import decode, record_signature_py
 from recordlake.functions.keys import normalize_key
 from recordlake.functions.naming import column_name, snake_case, snake_case_col
 from recordlake.functions.text import normalize_label, strip_unicode
@@ -114,12 +114,22 @@ def test_decode_repeated_field_keeps_last():
     assert decode('{"a":1,"a":2}')[1] == {"a": 2}
 
 
-def test_record_leaves_kinds():
-    leaves = record_leaves_py('{"a":1,"b":{"c":2.5},"e":{},"t":["x",null],"n":null}')
-    by_path = {tuple(l["path"]): l["facts"] for l in leaves}
+def test_record_shape_signature():
+    import json
+
+    leaves = json.loads(record_signature_py('{"a":1,"b":{"c":2.5},"e":{},"t":["x",null,"y"],"n":null}'))
+    by_path = {tuple(leaf["path"]): leaf["facts"] for leaf in leaves}
     assert set(by_path) == {("a",), ("b", "c"), ("t",), ("n",)}
     assert by_path[("a",)] == [{"sub": [], "kind": "bigint"}]
-    assert {"sub": ["[]"], "kind": "string"} in by_path[("t",)]
+    assert by_path[("t",)] == [{"sub": [], "kind": "array"}, {"sub": ["[]"], "kind": "null"},
+                               {"sub": ["[]"], "kind": "string"}]
+
+
+def test_same_shape_same_signature():
+    a = record_signature_py('{"x":1,"tags":["a"],"c":{"ni":"1"}}')
+    b = record_signature_py('{"c":{"ni":"22"},"tags":["b","c","d"],"x":7}')
+    assert a == b
+    assert a != record_signature_py('{"x":1.5,"tags":["a"],"c":{"ni":"1"}}')
 
 
 @settings(max_examples=25, deadline=None)
@@ -134,3 +144,21 @@ def test_normalize_key_is_idempotent(spark, values):
 def test_clean_document_id_is_idempotent(spark, values):
     once = one_col(spark, values, clean_document_id)
     assert one_col(spark, once, clean_document_id) == once
+
+
+json_values_strategy = st.recursive(
+    st.none() | st.booleans() | st.integers(-(2**70), 2**70) | st.floats(allow_nan=False, allow_infinity=False)
+    | st.text(max_size=3),
+    lambda children: st.lists(children, max_size=4) | st.dictionaries(st.sampled_from("abAB_"), children, max_size=4),
+    max_leaves=20,
+)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.dictionaries(st.sampled_from(["a", "bC", "c.d", "x"]), json_values_strategy, max_size=5))
+def test_memoised_signature_matches_direct(obj):
+    from recordlake.functions.json_values import SignatureCache, shape_signature
+
+    cache = SignatureCache()
+    assert cache(obj) == shape_signature(obj)
+    assert cache(obj) == shape_signature(obj)
