@@ -15,6 +15,13 @@ from recordlake.streaming import replies as sr
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The replies table as a file stream, whether it is one Parquet file or a folder of them."""
+    path = f"{tables_dir.rstrip('/')}/{API_RESPONSES}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return sr.reply_stream(spark, path, pattern="*.parquet")
     return sr.reply_stream(spark, tables_dir.rstrip("/"), pattern=f"{API_RESPONSES}.parquet")
 
 

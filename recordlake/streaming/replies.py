@@ -30,8 +30,12 @@ from recordlake.operators.records import FILING_TEXT_COLUMNS
 BRONZE_COLUMNS = ("response_id", "record_index", "key", *FILING_TEXT_COLUMNS)
 
 
-def reply_stream(spark: SparkSession, folder: str, pattern: str = "*", max_files_per_trigger: int = 1) -> DataFrame:
-    """Replies landing as Parquet files in ``folder`` (files matching ``pattern``)."""
+def reply_stream(spark: SparkSession, folder: str, pattern: str = "*", max_files_per_trigger: int = 64) -> DataFrame:
+    """Replies landing as Parquet files in ``folder`` (files matching ``pattern``).
+
+    Files are taken in arrival order, at most ``max_files_per_trigger`` per
+    micro-batch, which bounds each batch while keeping per-batch overhead low.
+    """
     sample = spark.read.option("pathGlobFilter", pattern).parquet(folder)
     return (
         spark.readStream.schema(sample.schema)
