@@ -41,7 +41,7 @@ def normalize_label(c: Column) -> Column:
 
 def ascii_digits(c: Column) -> Column:
     """Keep only the ASCII digits 0-9; null stays null."""
-    return F.regexp_replace(c, "[^0-9]", "")
+    return F.regexp_replace(c, "[^0-9]+", "")
 
 
 def code_points(c: Column) -> Column:

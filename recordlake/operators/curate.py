@@ -44,9 +44,12 @@ def clean_document_id(c: Column) -> Column:
 
 
 def kept_by_gold(numero: Column) -> Column:
-    """True when gold keeps a row: its cleaned number is not null and not empty."""
-    cleaned = clean_document_id(numero)
-    return cleaned.isNotNull() & (cleaned != "")
+    """True when gold keeps a row: its cleaned number is not null and not empty.
+
+    That is the same as the raw number holding an ASCII digit, which one regex
+    find answers without building the cleaned text.
+    """
+    return numero.rlike("[0-9]")
 
 
 def gold_columns(run_date: date | Column) -> list[Column]:
