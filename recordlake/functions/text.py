@@ -18,15 +18,22 @@ from recordlake._ship import ship_by_value
 # package does not have to be installed on every worker.
 ship_by_value(__name__)
 
-# Unicode white space at either end of the text.
-_EDGE_WHITE_SPACE = r"(?U)^\s+|\s+\z"
+# The characters with the Unicode White_Space property: tab, LF, VT, FF, CR,
+# space, NEL, no-break space, Ogham space mark, U+2000 to U+200A (en quad to
+# hair space), line separator, paragraph separator, narrow no-break space,
+# medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # ASCII white space and control characters, the set a lenient numeric cast skips.
 _EDGE_ASCII_CONTROL = r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+\z"
 
 
 def strip_unicode(c: Column) -> Column:
     """Remove any Unicode white space (tab, CR, no-break, em space...) from both ends."""
-    return F.regexp_replace(c, _EDGE_WHITE_SPACE, "")
+    return F.btrim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def strip_ascii_control(c: Column) -> Column:

@@ -19,8 +19,9 @@ _NEVER = 2**62
 
 
 def _documents(silver: DataFrame) -> DataFrame:
-    cleaned = ascii_digits(F.col("numero_perdcomp"))
-    return silver.withColumn("_doc", cleaned).filter(F.col("_doc").isNotNull() & (F.col("_doc") != ""))
+    # A number with an ASCII digit cleans to a non-empty text; test that first, clean once.
+    kept = silver.filter(F.col("numero_perdcomp").rlike("[0-9]"))
+    return kept.withColumn("_doc", ascii_digits(F.col("numero_perdcomp")))
 
 
 def latest_status(silver: DataFrame) -> DataFrame:
