@@ -16,7 +16,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("recordlake.lake.dir", scratch + "/lake")
+        .config("spark.recordlake.lake.dir", scratch + "/lake")
         .getOrCreate()
     )
     if session.sparkContext.getCheckpointDir() is None and not session.conf.get("spark.checkpoint.dir", None):

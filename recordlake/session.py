@@ -1,7 +1,7 @@
 """Where the library keeps the tables it writes.
 
 Layers, quarantines, manifests and stream checkpoints live under one lake
-folder.  It is read from the session: ``recordlake.lake.dir`` if set, else the
+folder.  It is read from the session: ``spark.recordlake.lake.dir`` if set, else the
 shared folder named by ``spark.checkpoint.dir``.  Only a local session with
 neither setting gets a folder of its own, under the system temp directory.
 """
@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-LAKE_CONF = "recordlake.lake.dir"
+LAKE_CONF = "spark.recordlake.lake.dir"
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
