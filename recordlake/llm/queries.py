@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.llm import decontaminate, language, licenses, packing, quality_rules, repair, url_filter
-from recordlake.session import new_run_dir
+from recordlake.llm import decontaminate, language, licenses, packing, quality_model, quality_rules, repair, url_filter
+from recordlake.session import ensure_checkpoint_dir, new_run_dir
 from recordlake.sources.tables import read_table
 
 
@@ -64,3 +64,21 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts with ``good``: of good quality and not toxic; a label that is null counts as no fault."""
+    fit = (F.coalesce("quality", F.lit(1)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return labels.select("doc_id", fit.alias("good")).join(docs.select("doc_id", "text"), "doc_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document from its text, its source and its language section of that source."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality_model.train_quality_model(labelled_documents(docs, read_table(spark, tables_dir, "labels")))
+    ensure_checkpoint_dir(spark)
+    scored = docs.select(
+        "doc_id", F.col("source").alias("host"), F.col("lang").alias("path"), quality_model.text_quality(model, docs).alias("p")
+    ).checkpoint()
+    judged = quality_model.with_posterior(scored, *quality_model.site_shares(scored))
+    return judged.withColumn("kept", F.col("posterior") >= 0.5)
