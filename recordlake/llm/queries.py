@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.llm import decontaminate, language, licenses, packing, quality_model, quality_rules, repair, url_filter
+from recordlake.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repair, url_filter
 from recordlake.session import ensure_checkpoint_dir, new_run_dir
 from recordlake.sources.tables import read_table
 
@@ -82,3 +82,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).checkpoint()
     judged = quality_model.with_posterior(scored, *quality_model.site_shares(scored))
     return judged.withColumn("kept", F.col("posterior") >= 0.5)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-copies of every document, named by its least ``doc_id``."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
