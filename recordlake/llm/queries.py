@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repair, url_filter
+from recordlake.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repair, repeated_text as repeats, url_filter
 from recordlake.session import ensure_checkpoint_dir, new_run_dir
 from recordlake.sources.tables import read_table
 
@@ -87,3 +87,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-copies of every document, named by its least ``doc_id``."""
     return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur again anywhere."""
+    left = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"])
+    return left.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
