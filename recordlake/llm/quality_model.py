@@ -144,3 +144,15 @@ def with_posterior(scored: DataFrame, sites: DataFrame, overall: float) -> DataF
     odds = lambda p: F.log(F.greatest(p, F.lit(1e-9)) / F.greatest(1 - p, F.lit(1e-9)))
     logit = odds(F.col("p")) + odds(F.col("path_share")) - odds(F.lit(overall))
     return at_site.withColumn("posterior", 1 / (1 + F.exp(-logit)))
+
+
+def keep_good_texts(docs: DataFrame, model: QualityModel, host_col: str, path_col: str, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """Rows of ``docs``, all columns kept, whose posterior is at least ``least``.
+
+    Texts are scored twice, for the shares of their sites and for their own verdict, so
+    that they need not be shuffled.
+    """
+    host, path = F.col(host_col), F.col(path_col)
+    sites, overall = site_shares(docs.select(host.alias("host"), path.alias("path"), text_quality(model, docs, text_col).alias("p")))
+    whole = docs.select(F.struct(*docs.columns).alias("row"), host.alias("host"), path.alias("path"), text_quality(model, docs, text_col).alias("p"))
+    return with_posterior(whole, sites, overall).where(F.col("posterior") >= least).select("row.*")
