@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from recordlake.llm.membership import may_be_among
 from recordlake.llm.near_duplicates import _mixed
 from recordlake.llm.suffix_sort import repeated_windows
 from recordlake.session import ensure_checkpoint_dir
@@ -34,7 +35,7 @@ ANCHOR_BYTES = 40
 BLOCK = 1 << 16
 #: Bytes of runs sorted together, and different runs of one anchor that are sorted rather than hashed.
 SORTED_BYTES = 400_000
-MOST_SORTED_RUNS = 400
+MOST_SORTED_RUNS = 2_000
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -101,7 +102,7 @@ def _text_runs(docs: DataFrame, window: int, id_col: str, text_col: str) -> Data
 def _run_bytes(docs: DataFrame, wanted: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
     """``wanted`` (id, runs) with the bytes of each run, one row for each."""
     out = StructType.fromDDL("digest binary, first int, end int, anchor long, content long, many boolean, bytes binary")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.where(may_be_among(wanted.select("id"), F.col(id_col))).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(out)
@@ -177,18 +178,19 @@ def repeated_spans(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     ensure_checkpoint_dir(docs.sparkSession)
     rows = _text_runs(docs, window, id_col, text_col).where(F.col("n_bytes") >= window)
     texts = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.max("n_bytes").alias("n_bytes"), F.first("runs").alias("runs")).checkpoint()
-    runs = texts.select("digest", "copies", "id", F.inline("runs"))
-    contents = runs.groupBy("anchor", "content").agg(F.sum("copies").alias("n"), F.min(F.struct("digest", "id", "first", "end")).alias("at"))
-    contents = contents.checkpoint()
-    anchors = contents.groupBy("anchor").agg(F.count("*").alias("k"))
+    runs = texts.select("digest", "copies", F.inline("runs"))
+    contents = runs.groupBy("anchor", "content").agg(F.sum("copies").alias("n"), F.min(F.struct("digest", "first", "end")).alias("at"))
+    anchors = contents.groupBy("anchor").agg(F.count("*").alias("k"), F.max("n").alias("most")).where("k > 1 or most > 1")
+    contents = contents.join(anchors.select("anchor", "k"), "anchor").checkpoint()
     again = runs.where("copies = 1").join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select("digest", "first", "end")
-    compared = contents.join(anchors.where("k > 1"), "anchor").select("at.*", "anchor", "content", (F.col("k") > MOST_SORTED_RUNS).alias("many"))
-    wanted = compared.groupBy("id").agg(F.collect_list(F.struct("digest", "first", "end", "anchor", "content", "many")).alias("runs"))
+    compared = contents.where("k > 1").select("at.*", "anchor", "content", (F.col("k") > MOST_SORTED_RUNS).alias("many"))
+    wanted = compared.groupBy("digest").agg(F.collect_list(F.struct("digest", "first", "end", "anchor", "content", "many")).alias("runs"))
+    wanted = wanted.join(texts.select("digest", "id"), "digest").select("id", "runs").checkpoint()
     segments = _run_bytes(docs, wanted, window, id_col, text_col).checkpoint()
     found = _sorted_repeats(segments.where("not many"), window).unionByName(_hashed_repeats(segments.where("many"), window))
     whole = texts.where("copies > 1").select("digest", F.lit(0).alias("first"), (F.col("n_bytes") - window + 1).cast("int").alias("end"))
     spans = again.unionByName(found).unionByName(whole)
-    return spans.groupBy("digest").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    return spans.groupBy("digest").agg(F.collect_list(F.struct("first", "end")).alias("spans")).checkpoint()
 
 
 def removed_parts(spans: list[dict], window: int) -> list[tuple[int, int]]:
@@ -210,10 +212,13 @@ def remove_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     counts as empty and a text shorter than ``window`` bytes stays whole.  Repeated rows
     repeat each other, so nothing long is left of them.
     """
-    spans = repeated_spans(docs, window, id_col, text_col)
-    digest = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
-    columns = [c for c in docs.columns if c not in ("removed", "kept_text")]
-    joined = docs.select(*columns, digest.alias("removed_by")).join(spans.withColumnRenamed("digest", "removed_by"), "removed_by", "left")
+    spans = repeated_spans(docs, window, id_col, text_col).withColumnRenamed("digest", "removed_by")
+    columns = [c for c in docs.columns if c not in ("removed", "kept_text", "removed_by")]
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    marked = docs.select(*columns, F.unhex(F.md5(text.cast("binary"))).alias("removed_by"))
+    marked = marked.withColumn("looked_up", may_be_among(spans.select("removed_by"), F.col("removed_by")))
+    nothing = F.array().cast("array<struct<first: int, end: int>>")
+    whole = marked.where("not looked_up").select(*columns, nothing.alias("removed"), text.cast("binary").alias("kept_text"))
 
     @F.arrow_udf("struct<removed: array<struct<first: int, end: int>>, kept_text: binary>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -225,6 +230,6 @@ def remove_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
             made.append({"removed": [{"first": a, "end": b} for a, b in parts], "kept_text": kept})
         return pa.array(made, pa.struct([("removed", pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))), ("kept_text", pa.binary())]))
 
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    result = cut(text, F.coalesce("spans", F.array().cast("array<struct<first: int, end: int>>")))
-    return joined.withColumn("cut", result).select(*columns, "cut.removed", "cut.kept_text")
+    joined = marked.where("looked_up").join(spans, "removed_by", "left")
+    joined = joined.withColumn("cut", cut(text, F.coalesce("spans", nothing)))
+    return whole.unionByName(joined.select(*columns, "cut.removed", "cut.kept_text"))
