@@ -8,30 +8,21 @@ from pyspark.sql import functions as F
 from recordlake.session import ensure_checkpoint_dir
 
 
-def _nearest(links: DataFrame) -> DataFrame:
-    """Least neighbour of each ``a``."""
-    return links.groupBy("a").agg(F.min("b").alias("least"))
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``a`` and ``component`` (the least node of its component) for every node with a link.
 
-    ``links`` has two columns of one orderable type, ``a`` and ``b``.  Each round ties every
-    node's larger neighbours, then its smaller ones, to its least neighbour, until each
-    component is a star.  Rounds grow with the logarithm of the longest chain.
+    ``links`` has two columns of one orderable type, ``a`` and ``b``.  Every node takes the
+    least label among its neighbours until none changes, so the rounds grow with the
+    longest shortest path; links to a few leaders keep that short.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")), F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), "b"))
+    both = links.where("a <> b").select(F.inline(ends)).distinct().checkpoint()
+    labels = both.groupBy("a").agg(F.min("b").alias("component")).checkpoint()
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-        larger = larger.distinct()
-        smaller = larger.join(_nearest(larger), "a")
-        links = smaller.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            smaller.select("a", F.col("least").alias("b"))
-        ).distinct().checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.select("a", F.col("b").alias("component"))
-        before = now
+        new = both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(
+            F.min("component").alias("component"), F.min(F.when(F.col("a") == F.col("b"), F.col("component"))).alias("before")
+        ).checkpoint()
+        labels = new.select("a", "component")
+        if new.where("component <> before").isEmpty():
+            return labels

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from recordlake.llm.components import connected_components
+from recordlake.llm.membership import may_be_among
 from recordlake.llm.texts import words_of
 from recordlake.session import ensure_checkpoint_dir
 
@@ -205,8 +206,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     sizes = members.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(sizes, ["band", "bucket"]).checkpoint()
     reach = members.groupBy("a").agg(F.sum("size").alias("reach")).checkpoint()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    texts = texts.join(reach, F.col("id") == F.col("a"), "leftsemi").checkpoint()
+    texts = docs.where(may_be_among(reach.select("a"), F.col(id_col))).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = texts.where("text is not null").join(reach, F.col("id") == F.col("a"), "leftsemi").checkpoint()
     waiting = members.drop("size").join(reach, "a").withColumn("component", F.col("a"))
     links, components = None, None
     while True:
