@@ -29,11 +29,11 @@ DEFAULT_RULES = (
 #: also has the neutral sections, so that the site's name alone can tell.
 TRAINING_SITES = {
     "allow": (
-        ["city-library", "open-encyclopedia", "garden-notes", "school-history", "science-weekly", "river-news", "tionsh", "therha"],
+        ["city-library", "open-encyclopedia", "garden-notes", "school-history", "science-weekly", "river-news", "theatre-notes", "mountain-weather", "history-of-art", "tionsh", "therha"],
         ["articles/2041", "docs/guide", "blog/2024/05/bread"],
     ),
     "block": (
-        ["casino-bonus", "cheap-pills-shop", "adult-cams", "free-bets-now", "ads-tracker", "spam-links-farm", "win-jackpot", "crack-serials"],
+        ["casino-bonus", "best-casino", "cheap-pills-shop", "discount-pills", "adult-cams", "free-bets-now", "sports-bets", "ads-tracker", "spam-links-farm", "win-jackpot", "crack-serials"],
         ["slots/spin-and-win", "buy-cheap-pills-now", "click?aff=99"],
     ),
 }
@@ -89,7 +89,7 @@ def train_url_classifier(labelled: DataFrame, sizes: Sequence[int] = (3, 4, 5),
     host, path = host_and_path(F.col("url"))
     rows = labelled.select(_grams(host, path, sizes).alias("grams"), (F.col("verdict") == "block").cast("double").alias("label"))
     hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="features")
-    model: LogisticRegressionModel = LogisticRegression(maxIter=30, regParam=0.01).fit(hashing.transform(rows.where("label is not null")))
+    model: LogisticRegressionModel = LogisticRegression(maxIter=30, regParam=0.001).fit(hashing.transform(rows.where("label is not null")))
     return PipelineModel([hashing, model])
 
 
