@@ -1,10 +1,9 @@
 """Replies processed continuously as they land.
 
-Replies arrive as a file stream.  A landing can be delivered twice (an exact
-copy), so the stream first drops copies with a watermarked de-duplication on
-``(response_id, landed_at)``: copies share ``landed_at``, so a copy either meets
-its original in state or is older than the watermark and dropped as late.
-State therefore stays bounded by the watermark delay.
+Replies arrive as a file stream, in any order.  A landing can be delivered twice (an
+exact copy), so the stream remembers the id of every reply and drops copies.  No reply
+is ever too late.  The ids are the job's only state, a few bytes for each reply; keep
+them in the RocksDB state store once they outgrow an executor's memory.
 
 Outputs are written with ``foreachBatch`` into one folder per batch id,
 overwritten if a batch is replayed after a restart, so each batch lands exactly
@@ -21,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.functions.casts import micros_between
+from recordlake.functions.casts import micros_between, wall_clock_floor
 from recordlake.operators.documents import latest_status
 from recordlake.operators.replies import with_outcome
 from recordlake.plans.jobs import bronze_from_replies
@@ -45,10 +44,9 @@ def reply_stream(spark: SparkSession, folder: str, pattern: str = "*", max_files
     )
 
 
-def distinct_landings(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop re-delivered copies of a reply, keeping de-duplication state bounded."""
-    timed = stream.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-    return timed.withWatermark("_landed", delay).dropDuplicates(["response_id", "_landed"]).drop("_landed")
+def distinct_landings(stream: DataFrame) -> DataFrame:
+    """Drop re-delivered copies of a reply, however late either of them comes."""
+    return stream.dropDuplicates(["response_id"])
 
 
 @dataclass
@@ -67,10 +65,10 @@ class StreamOutput:
         df.write.mode("overwrite").parquet(f"{self.table(name)}/batch={batch_id}")
 
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.parquet(self.table(name)).drop("batch")
-        except Exception:
+        table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.table(name))
+        if not table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(table):
             return spark.createDataFrame([], schema)
+        return spark.read.parquet(self.table(name)).drop("batch")
 
 
 def run_available(stream: DataFrame, out: StreamOutput, handle) -> None:
@@ -132,7 +130,7 @@ def classify_stream(
                 counts = c.groupBy("run_id", "outcome").agg(F.count("*").alias("n_replies"))
                 out.write_batch(counts, "counts", batch_id)
             if "hourly" in outputs:
-                hour = F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz").alias("window_start")
+                hour = wall_clock_floor(F.col("requested_at"), "HOUR").alias("window_start")
                 out.write_batch(c.groupBy(hour, "outcome").agg(F.count("*").alias("n_replies")), "hourly", batch_id)
         finally:
             c.unpersist()

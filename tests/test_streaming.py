@@ -71,3 +71,14 @@ def test_bronze_stream_exactly_once(spark, sf001, scratch_dir):
     latest = sr.current_latest(spark, out)
     assert latest.count() == latest.select("numero_perdcomp").distinct().count()
     assert latest.filter(F.col("numero_perdcomp") == "").count() == 0
+
+
+def test_no_reply_is_lost_when_files_come_in_any_order(spark, sf001, scratch_dir):
+    from recordlake.streaming import replies as streams
+
+    stored = spark.read.parquet(f"{sf001}/api_responses.parquet").limit(300).cache()
+    stored.repartition(80, F.xxhash64("response_id")).write.parquet(scratch_dir + "/many")
+    out = streams.StreamOutput(scratch_dir + "/out")
+    streams.classify_stream(spark, streams.reply_stream(spark, scratch_dir + "/many", max_files_per_trigger=30), out, outputs=("classified",))
+    found = out.read(spark, "classified", streams.CLASSIFIED)
+    assert found.count() == stored.select("response_id").distinct().count()
