@@ -58,7 +58,7 @@ def with_outcome(replies: DataFrame, status: str = "status", body: str = "body")
     """Add ``outcome`` and ``has_data``; the body is decoded only when the status lets it matter."""
     st = F.col(status)
     needs_body = st.isNotNull() & (st != 412) & ~st.between(400, 599)
-    shape = F.when(needs_body, body_shape(F.col(body)))
+    shape = body_shape(F.when(needs_body, F.col(body)))  # Python gets no other body
     out = spread_for_cpu(replies).withColumn("_shape", shape)
     out = out.withColumn("outcome", outcome_of(st, F.col("_shape")))
     return out.drop("_shape").withColumn("has_data", F.col("outcome") == DATA)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.operators.keylists import run_lists, scan_lines
-from recordlake.functions.casts import micros_between
+from recordlake.functions.casts import micros_between, wall_clock_floor
 from recordlake.functions.keys import normalize_key
 from recordlake.operators.replies import classify_replies, distinct_replies, is_transient, with_outcome
 
@@ -126,7 +126,7 @@ def keys_without_data(listed: DataFrame, replies: DataFrame) -> DataFrame:
 def fetch_rate_profile(replies: DataFrame) -> DataFrame:
     """Requests sent per run and minute."""
     d = distinct_replies(replies, "run_id", "requested_at")
-    minute = F.date_trunc("minute", F.col("requested_at")).cast("timestamp_ntz")
+    minute = wall_clock_floor(F.col("requested_at"), "MINUTE")
     return d.groupBy("run_id", minute.alias("minute")).agg(F.count("*").alias("n_requests"))
 
 

@@ -20,8 +20,8 @@ QUANTILE_ACCURACY = 1000
 
 
 def approx_distinct(c: Column) -> Column:
-    """Estimated number of distinct non-null values of ``c``."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(c, THETA_LG_ENTRIES)).cast("long")
+    """Estimated number of distinct non-null texts of ``c``; the sketch itself would skip empty ones."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), c), THETA_LG_ENTRIES)).cast("long")
 
 
 def quantiles(c: Column, qs: list[float]) -> Column:

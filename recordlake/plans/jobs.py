@@ -33,6 +33,10 @@ class Lake:
     def path(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}"
 
+    def of_run(self, list_name: str, run_date: date) -> Lake:
+        """The part of the lake that holds one list's dated run."""
+        return Lake(self.path(f"{list_name}/{run_date}"), self.fmt)
+
     def done(self, spark: SparkSession, layer: str) -> bool:
         """True when the layer's last write committed (Spark left its _SUCCESS marker)."""
         jvm = spark.sparkContext._jvm
@@ -141,8 +145,8 @@ def fetch_window(
 ) -> DataFrame:
     """Send the window's requests (one per distinct listed key) and return them as stored replies.
 
-    Replies are appended to the lake's fetch log.  Keys whose logged reply is
-    already settled (a status that is not a transient failure) are not sent
+    Replies are appended to the lake's fetch log.  Keys whose logged reply for
+    this date range is settled (a status that is not a transient failure) are not sent
     again, so a stopped run resumes where it left off.  The result has the
     stored-reply layout: one row per key, its latest reply, with a response id
     derived from the key and the request time.
@@ -156,9 +160,11 @@ def fetch_window(
     )
     log_path = lake.path("fetch_log")
     if lake.done(spark, "fetch_log"):
-        settled = spark.read.parquet(log_path).filter(~is_transient(F.col("status"))).select("key")
-        requests = requests.join(settled, "key", "left_anti")
+        settled = spark.read.parquet(log_path).filter(~is_transient(F.col("status")))
+        window = ["key", "start_date", "end_date"]
+        requests = requests.join(settled.select(window), window, "left_anti")
     log = fetch_and_store(spark, requests, spec, log_path)
+    log = log.where((F.col("start_date") == F.lit(start)) & (F.col("end_date") == F.lit(end)))
     latest = log.groupBy("key").agg(F.max(F.struct(*_LOGGED)).alias("r"))
     return as_stored_replies(latest.select("key", "r.*"), run_id)
 
@@ -245,8 +251,11 @@ def full_refresh(
     replies, or the result of :func:`fetch_window` for a live fetch.  Layers
     already committed by an earlier, stopped attempt on the same lake are
     reused, so answered keys are not requested again and finished layers are
-    not rebuilt.
+    not rebuilt.  Progress is kept by list and run date.  The append is one commit: a
+    resumed run loads again only if the serving table has not grown since it began, so
+    loads of one table must not run side by side.
     """
+    lake = lake.of_run(list_name, run_date)
     start, end = lookback_range(run_date, lookback_days)
     if not lake.done(spark, "replies"):
         keys = listed_key_set(key_lines, list_name)
@@ -263,6 +272,10 @@ def full_refresh(
     if not lake.done(spark, "gold"):
         lake.write(curate(lake.read(spark, "silver"), run_date), "gold")
     if not lake.done(spark, "loaded"):
-        append_to_serving(serving, lake.read(spark, "gold"))
+        n_rows = serving.read(spark).count() if serving.exists(spark) else 0
+        if not lake.done(spark, "loading"):
+            lake.write(spark.range(1).select(F.lit(n_rows).alias("n_rows")), "loading", fmt="parquet")
+        if n_rows == lake.read(spark, "loading", fmt="parquet").first()["n_rows"]:
+            append_to_serving(serving, lake.read(spark, "gold"))
         lake.write(spark.range(1).select(F.lit(str(run_date)).alias("run_date")), "loaded", fmt="parquet")
     return serving.read(spark)

@@ -18,6 +18,23 @@ from recordlake.plans.layers import append_rows, read_snapshot, write_snapshot
 from recordlake.session import lake_dir
 
 
+#: SQL states for a table that does not exist, by the standard and as databases report it.
+NO_SUCH_TABLE = ("42P01", "42S02", "42Y07", "42X05", "42704")
+
+
+def sql_state(error: BaseException) -> str | None:
+    """SQL state of the database error behind an exception of Spark's JDBC reader."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        if hasattr(cause, "getSQLState"):
+            try:
+                return cause.getSQLState()
+            except Exception:  # the gateway answers for methods that the Java object lacks
+                pass
+        cause = cause.getCause()
+    return None
+
+
 @dataclass
 class PathTable:
     """Serving table stored as a folder of files."""
@@ -61,11 +78,14 @@ class JdbcTable:
         return spark.read.jdbc(self.url, self.table, properties=self.properties)
 
     def exists(self, spark: SparkSession) -> bool:
+        """False only if the database says that there is no such table; any other error is raised."""
         try:
             self.read(spark).schema
             return True
-        except Exception:
-            return False
+        except Exception as error:
+            if sql_state(error) in NO_SUCH_TABLE:
+                return False
+            raise
 
     def append(self, df: DataFrame) -> None:
         self._writer(df, "append")()

@@ -55,16 +55,14 @@ def as_date(value: date | str) -> date:
     return value if isinstance(value, date) else date.fromisoformat(str(value))
 
 
+DECODE_PARTITIONS_CONF = "spark.recordlake.decode.partitions"
+
+
 def spread_for_cpu(df, key: str = "response_id"):
-    """Give CPU-heavy per-row work at least one task per core.
+    """Deal rows to as many tasks as ``spark.recordlake.decode.partitions`` says, before bodies are decoded.
 
-    A scan yields one task per file split; when that is fewer than the
-    session's parallelism (a small table, or one large row group) the rows are
-    hash-partitioned on ``key`` over that many tasks (hashing avoids the sort a
-    round-robin repartition does first).  Inputs that are already split widely,
-    as any large table is, pass through with no shuffle.
+    Unset, rows stay in the splits of the scan, which suits any table of many files or
+    row groups.  Set it where a table is one large row group.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key in df.columns else df.repartition(target)
+    wanted = df.sparkSession.conf.get(DECODE_PARTITIONS_CONF, None)
+    return df.repartition(int(wanted), key) if wanted else df

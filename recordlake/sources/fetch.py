@@ -15,11 +15,13 @@ harmless for GET requests; keep speculative execution off for fetch jobs.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass, field
 from typing import Callable, Iterator, Protocol
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,7 +97,9 @@ def _fetch_partition(spec: FetchSpec) -> Callable[[Iterator[pd.DataFrame]], Iter
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = spec.transport_factory()
-        next_slot = spec.clock()
+        # Tasks take turns: each starts one interval of the total rate after the one before.
+        task = TaskContext.get()
+        next_slot = spec.clock() + (task.partitionId() / spec.rate if task and spec.rate > 0 else 0.0)
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
@@ -133,7 +137,14 @@ def fetch_replies(requests: DataFrame, spec: FetchSpec) -> DataFrame:
     return spread.mapInPandas(_fetch_partition(spec), REPLY_SCHEMA)
 
 
-def fetch_and_store(spark: SparkSession, requests: DataFrame, spec: FetchSpec, path: str) -> DataFrame:
-    """Send the requests once, append their replies to ``path`` and return the stored rows."""
-    fetch_replies(requests, spec).write.mode("append").parquet(path)
+def fetch_and_store(spark: SparkSession, requests: DataFrame, spec: FetchSpec, path: str, portion: int = 1_000) -> DataFrame:
+    """Send the requests once, append their replies to ``path`` and return the stored rows.
+
+    Replies are committed after about every ``portion`` requests, so a fetch that stops
+    keeps all but the last of them.
+    """
+    portions = max(1, math.ceil(requests.count() / portion))
+    for number in range(portions):
+        part = requests.where(F.pmod(F.xxhash64("line_id", "key"), F.lit(portions)) == number)
+        fetch_replies(part, spec).write.mode("append").parquet(path)
     return spark.read.parquet(path)

@@ -102,8 +102,9 @@ def test_refresh_with_live_fetch_resumes(spark, sf001, scratch_dir):
     assert again.count() == n_keys
     target = PathTable(scratch_dir + "/serving")
     out = jobs.full_refresh(spark, key_lines, again, target, lake, end, "lista_norte")
-    assert out.count() == lake.read(spark, "gold").count()
-    assert lake.read(spark, "bronze").count() > 0
+    run = lake.of_run("lista_norte", end)
+    assert out.count() == run.read(spark, "gold").count()
+    assert run.read(spark, "bronze").count() > 0
 
 
 def test_resume_run_sends_only_unsettled(spark, sf001, scratch_dir):

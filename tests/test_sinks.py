@@ -134,9 +134,29 @@ def test_full_refresh_appends_and_resumes(spark, sf001, scratch_dir):
     lake = jobs.Lake(scratch_dir + "/lake")
     d = dt.date(2025, 9, 25)
     out = jobs.full_refresh(spark, key_lines, replies, target, lake, d, "lista_sul")
-    gold = lake.read(spark, "gold")
+    gold = lake.of_run("lista_sul", d).read(spark, "gold")
     assert out.count() == serving.count() + gold.count()
     assert gold.count() > 0
     # A second call on the same lake finds every layer committed: nothing is re-requested or re-loaded.
     again = jobs.full_refresh(spark, key_lines, replies.limit(0), target, lake, d, "lista_sul")
     assert again.count() == out.count()
+
+
+def test_full_refresh_loads_once_after_a_stop_and_every_date(spark, sf001, scratch_dir):
+    key_lines = spark.read.parquet(f"{sf001}/key_lines.parquet")
+    replies = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    lake, dates = jobs.Lake(scratch_dir + "/lake"), [dt.date(2025, 9, 25), dt.date(2025, 9, 27)]
+
+    class StoppedAfterAppend(PathTable):
+        def append(self, df):
+            super().append(df)
+            raise InterruptedError
+
+    target = PathTable(scratch_dir + "/serving")
+    with pytest.raises(InterruptedError):
+        jobs.full_refresh(spark, key_lines, replies, StoppedAfterAppend(target.path), lake, dates[0], "lista_sul")
+    jobs.full_refresh(spark, key_lines, replies, target, lake, dates[0], "lista_sul")
+    served = jobs.full_refresh(spark, key_lines, replies, target, lake, dates[1], "lista_sul")
+    gold = [lake.of_run("lista_sul", d).read(spark, "gold") for d in dates]
+    assert served.exceptAll(gold[0].unionByName(gold[1])).isEmpty()
+    assert served.count() == gold[0].count() + gold[1].count()
