@@ -192,7 +192,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
 
     Texts with the same words are copies, and one of each set of copies is compared.  In
     every bucket of a band all members are compared with its leader: the one that meets
-    most texts in all its buckets, as the original of a large group does.  Buckets whose
+    most texts in all its buckets, as the original of a large group does.  A first pass
+    compares each text with the strongest of its leaders only, which joins large groups
+    cheaply; later ones compare members of different classes only.  Buckets whose
     members are then still apart get a new leader, until a round joins no more texts.
 
     Texts without words, null ones included, are a class of their own each.  Rows that
@@ -209,21 +211,26 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     texts = docs.where(may_be_among(reach.select("a"), F.col(id_col))).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.where("text is not null").join(reach, F.col("id") == F.col("a"), "leftsemi").checkpoint()
     waiting = members.drop("size").join(reach, "a").withColumn("component", F.col("a"))
-    links, components = None, None
+    links, components, first_pass = None, None, True
     while True:
         order = F.struct("reach", F.xxhash64("a"), "a")
         leaders = waiting.groupBy("band", "bucket").agg(F.max(F.struct(order.alias("rank"), "component")).alias("leader"))
         led = waiting.join(leaders, ["band", "bucket"])
-        pairs = led.where("component <> leader.component").select("a", F.col("leader.rank.a").alias("b")).distinct()
-        found = similar_pairs(pairs, texts, weights, similarity).checkpoint()
+        pairs = led.where("component <> leader.component").select("a", F.col("leader.rank").alias("rank"))
+        if first_pass:
+            pairs = pairs.groupBy("a").agg(F.max("rank").alias("rank"))
+        found = similar_pairs(pairs.select("a", F.col("rank.a").alias("b")).distinct(), texts, weights, similarity).checkpoint()
         if found.isEmpty():
+            if first_pass:
+                first_pass = False
+                continue
             break
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
-        waiting = led.where("a <> leader.rank.a").select("band", "bucket", "a", "reach").join(components, "a", "left")
+        waiting = (led if first_pass else led.where("a <> leader.rank.a")).select("band", "bucket", "a", "reach").join(components, "a", "left")
         waiting = waiting.withColumn("component", F.coalesce("component", "a"))
         apart = waiting.groupBy("band", "bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        waiting = waiting.join(apart.select("band", "bucket"), ["band", "bucket"]).checkpoint()
+        waiting, first_pass = waiting.join(apart.select("band", "bucket"), ["band", "bucket"]).checkpoint(), False
     classes = sketches.select("id", "digest").join(copies.select("digest", "a"), "digest", "left")
     if components is None:
         return classes.select(F.col("id").alias(id_col), F.coalesce("a", "id").alias("class_id"))
