@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.casts import lenient_date, parse_instant, utc_wall_clock, wall_clock_floor
 from recordlake.functions.naming import snake_case
+from recordlake.operators.records import flatten_records, infer_bronze_schema
 from recordlake.operators.sketches import approx_distinct
 from recordlake.plans.serving import JdbcTable
 
@@ -68,3 +69,10 @@ def test_only_a_missing_table_counts_as_absent(spark, monkeypatch):
     monkeypatch.setattr(JdbcTable, "read", fail("08001"))
     with pytest.raises(DatabaseError):
         table.exists(spark)
+
+
+def test_payload_fields_named_like_reply_columns_are_kept(spark):
+    row = (1, 0, "k", '{"key": "own", "situacao": "x"}')
+    records = spark.createDataFrame([row], "response_id long, record_index int, key string, record string")
+    flat = flatten_records(records, infer_bronze_schema(records)).first()
+    assert (flat["key"], flat["record_key"], flat["situacao"]) == ("k", "own", "x")
