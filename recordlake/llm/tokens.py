@@ -2,7 +2,7 @@
 
 The vocabulary splits texts at white space before anything else, so a text's ids are
 those of its white-space-separated words in order.  Words repeat far more often than
-texts do: each distinct word is encoded once in a task and looked up afterwards.
+texts do: each distinct word is encoded once in a worker and looked up afterwards.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ from itertools import groupby
 from pathlib import Path
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 VOCABULARY = "word_bpe_49k.json"
 #: Id that ends every document.
 END_ID = 1
 END_IDS = END_ID.to_bytes(4, "little")
-#: Words kept before a task starts a new cache, and bytes of text whose words are encoded together.
-CACHED_WORDS = 300_000
+#: Words kept before a worker starts a new cache, and bytes of text whose words are encoded together.
+CACHED_WORDS = 1_000_000
 BYTES_AT_ONCE = 1_000_000
 
 
@@ -28,14 +30,37 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).read_text()
 
 
+def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """What a :class:`WordTokenizer` takes, sent to the workers.
+
+    A Python worker keeps what it was sent from task to task, so its words stay known.
+    """
+    return spark.sparkContext.broadcast((tokenizer_json(path), {}))
+
+
 class WordTokenizer:
-    """Encodes UTF-8 texts to little-endian unsigned 32-bit ids."""
+    """Encodes UTF-8 texts to little-endian unsigned 32-bit ids.
+
+    ``known`` holds the ids of words met before and is added to.
+    """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, known: dict[bytes, bytes] | None = None):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._ids: dict[bytes, bytes] = {}
+        self._zero = self._tokenizer.encode("0", add_special_tokens=False).ids
+        self._ids = {} if known is None else known
+
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Encode ``words`` in one call, with a digit that none of them holds behind each.
+
+        The vocabulary makes every digit a token of its own, so it marks where a word ends.
+        """
+        if words:
+            text = b" 0 ".join([*words, b""]).decode("utf-8", "replace")
+            made = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            all_ids, ends = made.tobytes(), np.flatnonzero(made == self._zero[0]) * 4
+            self._ids.update(zip(words, map(all_ids.__getitem__, map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist()))))
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode ``words`` together; their ids are told apart by the word they belong to.
@@ -47,15 +72,12 @@ class WordTokenizer:
         for w in words:
             stem = w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w
             stems[w] = stem.lower() if stem.isascii() else stem
-        fresh = list({s for s in (*stems.values(), b",", b".") if s not in ids})
-        if fresh:
-            made = self._tokenizer.encode([w.decode("utf-8", "replace") for w in fresh], is_pretokenized=True, add_special_tokens=False)
-            all_ids = np.array(made.ids, "<u4").tobytes()
-            ends = np.searchsorted(np.array(made.word_ids, np.int64), np.arange(len(fresh)), "right") * 4
-            begin = 0
-            for word, end in zip(fresh, ends.tolist()):
-                ids[word] = all_ids[begin:end]
-                begin = end
+        fresh = {s for s in (*stems.values(), b",", b".") if s not in ids}
+        self._encode_words([w for w in fresh if b"0" not in w])
+        for word in fresh:
+            if b"0" in word:
+                made = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+                ids[word] = np.array(made, "<u4").tobytes()
         for word, stem in stems.items():
             if word not in ids:
                 ids[word] = ids[stem] + ids[word[-1:]] if len(word) > len(stem) else ids[stem]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recordlake.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repair, repeated_text, url_filter
 from recordlake.llm.fm_index import FMIndex
 from recordlake.llm.suffix_sort import repeated_windows, sort_suffixes
+from recordlake.llm.tokens import WordTokenizer, tokenizer_json
 
 SCHEMA = "doc_id long, text string, lang string, source string, piece string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -139,6 +140,13 @@ def test_token_shards_round_trip(spark, scratch_dir):
         start += len(ids) // 4
 
 
+def test_words_are_encoded_as_in_whole_texts():
+    texts = ["a0b 10 0 00, x0. ,0 1,000.50", "e\u0301 0\u0301 \u0660 \u00bd", "Yes, YES. yes,, 0", " 0 ", None, "x\x1cy\x85z"]
+    words = WordTokenizer(tokenizer_json(), known := {})
+    assert list(words.encode([t and t.encode() for t in texts])) == whole_text_ids(texts)
+    assert list(WordTokenizer(tokenizer_json(), known).encode([b"0 yes, 10"])) == whole_text_ids(["0 yes, 10"])
+
+
 def test_one_document_is_decoded_alone():
     ids = np.tile(np.arange(50, dtype=np.uint32), 200)
     ends = np.arange(100, 10_001, 100)
