@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from recordlake.llm.tokens import WordTokenizer, tokenizer_json
+from recordlake.llm.tokens import WordTokenizer, share_vocabulary
 from recordlake.session import ensure_checkpoint_dir
 
 
@@ -66,13 +66,12 @@ def token_pieces(
     Columns: the document's id, ``piece`` from 0, ``start`` (its ids before the piece),
     ``length``, ``ids_crc32`` and, if asked for, ``ids`` (little-endian unsigned 32-bit).
     """
-    tokenizer = tokenizer_json(vocabulary)
     fields = "piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     out = StructType([StructField(id_col, docs.schema[id_col].dataType), *StructType.fromDDL(fields)])
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, schema, size = WordTokenizer(shared.value), to_arrow_schema(out), 4 * capacity
+        words, schema, size = WordTokenizer(*shared.value), to_arrow_schema(out), 4 * capacity
         for batch in batches:
             rows, made = [], []
             for row, ids in enumerate(words.encode(batch.column(1).cast(pa.large_binary()).to_pylist())):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from recordlake.llm.tokens import WordTokenizer, tokenizer_json
+from recordlake.llm.tokens import WordTokenizer, share_vocabulary
 
 
 @dataclass
@@ -106,12 +106,12 @@ def write_token_shards(
     A null text counts as empty.  Null ids come first; rows with equal ids follow each
     other in any order.  An empty table gives an empty shard table.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json(vocabulary))
+    shared = share_vocabulary(docs.sparkSession, vocabulary)
     fields = "task int, part int, n_ids long, symbol_ends binary, symbols binary, pairs binary, lengths binary, first_rule long"
     out = StructType([*StructType.fromDDL(fields), StructField("doc_ids", ArrayType(docs.schema[id_col].dataType))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema, words, task, part = to_arrow_schema(out), WordTokenizer(shared.value), TaskContext.get().partitionId(), 0
+        schema, words, task, part = to_arrow_schema(out), WordTokenizer(*shared.value), TaskContext.get().partitionId(), 0
         keys, texts, n_ids = [], [], 0
 
         def shard() -> pa.RecordBatch:
