@@ -11,6 +11,7 @@ aggregation) stays in Spark expressions.
 from __future__ import annotations
 
 import json
+import math
 
 import pandas as pd
 from pyspark.sql import Column
@@ -53,9 +54,31 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+class WholeDouble(int):
+    """A whole number that was written with a fraction or an exponent."""
+
+
+def _fractional(text: str):
+    """Value of a number with a fraction or an exponent.
+
+    Large whole ones are written back without an exponent, which Spark would give them.
+    One beyond the range of a double stays as its text.
+    """
+    value = float(text)
+    if math.isinf(value):
+        return text
+    return WholeDouble(value) if abs(value) >= 1e7 and value.is_integer() else value
+
+
 def strict_decoder() -> json.JSONDecoder:
     """A decoder that rejects NaN and Infinity (decoders do not pickle: build one per batch)."""
-    return json.JSONDecoder(parse_constant=_reject_constant)
+    return json.JSONDecoder(parse_constant=_reject_constant, parse_float=_fractional)
+
+
+def _json_text(value) -> str:
+    """Compact JSON; half of a surrogate pair, which no column can hold, becomes a question mark."""
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    return text if text.isascii() else text.encode("utf-8", "replace").decode()
 
 
 def decode(text: str | None, decoder: json.JSONDecoder | None = None):
@@ -92,7 +115,7 @@ def _shape(text, decoder):
 
 def canonical(value) -> str:
     """Compact JSON text of a decoded value."""
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    return _json_text(value)
 
 
 RECORD_AND_SHAPE = T.StructType(
@@ -115,6 +138,8 @@ def _scalar_kind(v) -> str:
         return "null"
     if isinstance(v, bool):
         return "boolean"
+    if isinstance(v, WholeDouble):
+        return "double"
     if isinstance(v, int):
         return "bigint" if _INT64[0] <= v <= _INT64[1] else "double"
     if isinstance(v, float):
@@ -161,11 +186,7 @@ def shape_signature(obj: dict) -> str:
     leaves = []
     _leaves(obj, [], leaves)
     items = sorted((p, sorted({(tuple(sub), kind) for sub, kind in facts})) for p, facts in leaves)
-    return json.dumps(
-        [{"path": p, "facts": [{"sub": list(sub), "kind": kind} for sub, kind in f]} for p, f in items],
-        ensure_ascii=False,
-        separators=(",", ":"),
-    )
+    return _json_text([{"path": p, "facts": [{"sub": list(sub), "kind": kind} for sub, kind in f]} for p, f in items])
 
 
 def _descriptor(v):
@@ -207,11 +228,7 @@ def signature_of_descriptor(d) -> str:
     leaves = []
     _descriptor_leaves(d, [], leaves)
     leaves.sort()
-    return json.dumps(
-        [{"path": p, "facts": [{"sub": list(sub), "kind": kind} for sub, kind in f]} for p, f in leaves],
-        ensure_ascii=False,
-        separators=(",", ":"),
-    )
+    return _json_text([{"path": p, "facts": [{"sub": list(sub), "kind": kind} for sub, kind in f]} for p, f in leaves])
 
 
 class SignatureCache:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.casts import lenient_date, parse_instant, utc_wall_clock, wall_clock_floor
 from recordlake.functions.naming import snake_case
-from recordlake.operators.records import flatten_records, infer_bronze_schema
+from recordlake.operators.records import explode_records, flatten_records, infer_bronze_schema
 from recordlake.operators.sketches import approx_distinct
 from recordlake.plans.serving import JdbcTable
 
@@ -76,3 +76,12 @@ def test_payload_fields_named_like_reply_columns_are_kept(spark):
     records = spark.createDataFrame([row], "response_id long, record_index int, key string, record string")
     flat = flatten_records(records, infer_bronze_schema(records)).first()
     assert (flat["key"], flat["record_key"], flat["situacao"]) == ("k", "own", "x")
+
+
+def test_large_numbers_and_half_surrogates_do_not_end_the_job(spark):
+    # A made-up reply with values that are valid JSON but that few parsers keep.
+    body = '[{"contribuinteNi": 12345678000195.0, "situacao": 1e400, "tipoCredito": "a\\ud83d", "valor": 20000000.0}]'
+    replies = spark.createDataFrame([(1, "k", 200, body)], "response_id long, key string, status int, body string")
+    records = explode_records(replies)
+    row = flatten_records(records, infer_bronze_schema(records)).first()
+    assert (row["contribuinte_ni"], row["situacao"], row["tipo_credito"], row["valor"]) == ("12345678000195", "1e400", "a?", 2e7)
