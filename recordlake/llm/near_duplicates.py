@@ -9,7 +9,7 @@ in all samples of a band are compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,6 +30,10 @@ BANDS, ROWS = 15, 4
 #: Document frequencies are counted by word hash; words that share a bucket add up.
 FREQUENCY_BUCKETS = 1 << 20
 CACHED_WORDS = 300_000
+#: Texts whose shingles are counted to tell rare ones; any order of shingles gives the same pairs.
+COUNTED_TEXTS = 5_000
+#: Share by which bounds on a similarity are loosened against rounding.
+ROUNDING = 1e-3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,10 +61,10 @@ class WordHashes:
         return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
-def count_documents(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, int]:
+def count_documents(docs: DataFrame, text_col: str = "text", parts: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, int]:
     """Texts that hold a word of each bucket, over the whole table, and the number of texts.
 
-    Tasks add up their own texts first; what comes together has one row for each bucket.
+    ``parts`` makes other hashes of those of the words, to be counted instead.  Tasks add up their own texts first; what comes together has one row for each bucket.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +73,8 @@ def count_documents(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray
             for text in batch.column(0).cast(pa.large_binary()):
                 n += 1
                 if text.is_valid:
-                    counts[np.unique(hashes(text.as_py()) & np.uint64(FREQUENCY_BUCKETS - 1)).astype(np.int64)] += 1
+                    found = hashes(text.as_py())
+                    counts[np.unique((parts(found) if parts else found) & np.uint64(FREQUENCY_BUCKETS - 1)).astype(np.int64)] += 1
         buckets = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(buckets, -1), pa.int32()), pa.array(np.append(counts[buckets], n))], ["bucket", "n"])
 
@@ -187,6 +192,43 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, simil
     return both.mapInArrow(run, both.select("a", "b").schema)
 
 
+def possible_pairs(texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components among ``texts`` (``id``, ``component``, ``text``): all that can be as similar as asked for.
+
+    With the shingles of all texts in one order, rare ones first, take the first shingle
+    that two texts share.  What they share weighs no more than the rest of either text
+    from there on.  So only shingles with enough weight behind them are looked up, and
+    texts that have a frequent passage in common do not meet for it alone.
+    """
+    n, least = texts.count(), similarity * (1 - ROUNDING)
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(n // COUNTED_TEXTS + 1)) == 0)
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+    frequencies = texts.sparkSession.sparkContext.broadcast(count_documents(sample, parts=lambda words: weighted_shingles(words, shared.value)[0])[0])
+    out = StructType([StructField("a", texts.schema["id"].dataType), StructField("component", texts.schema["id"].dataType), *StructType.fromDDL("shingle long, rest double, total double")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, schema = WordHashes(), to_arrow_schema(out)
+        for batch in batches:
+            for i, text in enumerate(batch.column(2).cast(pa.large_binary())):
+                shingles, weight = weighted_shingles(hashes(text.as_py()), shared.value)
+                order = np.argsort(frequencies.value[(shingles & np.uint64(FREQUENCY_BUCKETS - 1)).astype(np.int64)], kind="stable")
+                rest = np.cumsum(weight[order][::-1], dtype=np.float64)[::-1]
+                first = order[rest >= least * rest[0]]
+                columns = [batch.column(c).take(pa.array(np.full(len(first), i))) for c in (0, 1)]
+                columns += [pa.array(shingles[first].view(np.int64)), pa.array(rest[: len(first)]), pa.array(np.full(len(first), rest[0]))]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    looked_up = texts.select("id", "component", "text").mapInArrow(run, out)
+    mixed = looked_up.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.mode("component").alias("main")).where("x <> y")
+    looked_up = looked_up.join(mixed.select("shingle", "main"), "shingle").checkpoint()
+    # Most texts of a shingle can be of one component; they meet the others only.
+    x, y = looked_up.where("component <> main").alias("x"), looked_up.alias("y")
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.a") < F.col("y.a"))
+    enough = F.least("x.rest", "y.rest") * (1 + least) >= (F.col("x.total") + F.col("y.total")) * least
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & once & enough)
+    return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of near-copies of every text: ``class_id``, the least id in it.
 
@@ -196,6 +238,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     compares each text with the strongest of its leaders only, which joins large groups
     cheaply; later ones compare members of different classes only.  Buckets whose
     members are then still apart get a new leader, until a round joins no more texts.
+    Last, all texts in buckets that still hold several classes are compared with each
+    other, but for pairs that cannot be similar enough (see :func:`possible_pairs`).
 
     Texts without words, null ones included, are a class of their own each.  Rows that
     share an id share a class; a null id has no class of its own.
@@ -224,6 +268,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
             if first_pass:
                 first_pass = False
                 continue
+            waiting = led.where("a <> leader.rank.a").select("band", "bucket", "a", "component")
             break
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
@@ -231,6 +276,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
         waiting = waiting.withColumn("component", F.coalesce("component", "a"))
         apart = waiting.groupBy("band", "bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
         waiting, first_pass = waiting.join(apart.select("band", "bucket"), ["band", "bucket"]).checkpoint(), False
+    apart = waiting.groupBy("band", "bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    left = waiting.join(apart, ["band", "bucket"]).select(F.col("a").alias("id"), "component").distinct()
+    left = texts.join(left, "id").checkpoint()
+    found = similar_pairs(possible_pairs(left, weights, similarity), left, weights, similarity).checkpoint()
+    if not found.isEmpty():
+        components = connected_components(found if links is None else links.unionByName(found))
     classes = sketches.select("id", "digest").join(copies.select("digest", "a"), "digest", "left")
     if components is None:
         return classes.select(F.col("id").alias(id_col), F.coalesce("a", "id").alias("class_id"))

@@ -110,6 +110,17 @@ def test_near_copies_share_a_class(spark):
     assert near_duplicates.near_duplicate_classes(table(spark, [])).isEmpty()
 
 
+def test_near_copies_meet_in_a_bucket_led_by_another_text(spark, monkeypatch):
+    sketch = near_duplicates.text_bands
+    monkeypatch.setattr(near_duplicates, "text_bands", lambda *a: sketch(*a).withColumn("bands", F.array(F.lit(1).cast("long"))))
+    rng = random.Random(6)
+    passage = sentence(rng, 150)
+    texts = [f"{passage} {sentence(rng, 150)}" for _ in range(30)]
+    texts += [texts[3] + " zz", texts[17] + " zz"]
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert classes == {i: i for i in range(30)} | {30: 3, 31: 17}
+
+
 def test_samples_agree_as_often_as_weights_overlap():
     rng = np.random.default_rng(6)
     hashes, weights = np.sort(rng.integers(0, 1 << 62, 400, np.uint64)), rng.random(400).astype(np.float32) + 0.5
