@@ -26,10 +26,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document that names each class of near-copies."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    others = classes.where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each class of near-copies.
+
+    Rows are told apart by a key of their own, since ids can be null or repeated.  It is
+    written out with them, so that it stays the same however often they are read.
+    """
+    path = f"{new_run_dir(spark, 'corpus')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    classes = near_duplicates.near_duplicate_classes(rows, id_col="_row")
+    others = classes.where("_row <> class_id").select("_row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -100,9 +100,13 @@ def _text_runs(docs: DataFrame, window: int, id_col: str, text_col: str) -> Data
 
 
 def _run_bytes(docs: DataFrame, wanted: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """``wanted`` (id, runs) with the bytes of each run, one row for each."""
+    """``wanted`` (digest, id, runs) with the bytes of each run, one row for each.
+
+    Texts are found by digest; the id, which can be null, only picks one of their copies.
+    """
     out = StructType.fromDDL("digest binary, first int, end int, anchor long, content long, many boolean, bytes binary")
-    texts = docs.where(may_be_among(wanted.select("id"), F.col(id_col))).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.unhex(F.md5(F.col(text_col).cast("binary"))).alias("digest"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = texts.where(may_be_among(wanted.select(F.struct("digest", "id").alias("key")), F.struct("digest", "id")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(out)
@@ -110,10 +114,10 @@ def _run_bytes(docs: DataFrame, wanted: DataFrame, window: int, id_col: str, tex
             for text, runs in zip(batch.column(0).cast(pa.large_binary()), batch.column(1)):
                 text = text.as_py()
                 rows = [{**r, "bytes": text[r["first"] : r["end"] + window - 1]} for r in runs.as_py()]
-                digest = hashlib.md5(text).digest()
-                yield pa.RecordBatch.from_pylist([r for r in rows if r["digest"] == digest], schema=schema)
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return texts.join(wanted, "id").select("text", "runs").mapInArrow(run, out)
+    same = (texts["digest"] == wanted["digest"]) & texts["id"].eqNullSafe(wanted["id"])
+    return texts.join(wanted, same).select("text", "runs").mapInArrow(run, out)
 
 
 def _sorted_repeats(runs: DataFrame, window: int) -> DataFrame:
@@ -142,7 +146,7 @@ def _sorted_repeats(runs: DataFrame, window: int) -> DataFrame:
                         yield repeats(waiting)
                         waiting, size = [], 0
                     anchor, seen = r["anchor"], set()
-                if r["content"] not in seen:  # a text stored under an id twice
+                if r["content"] not in seen:  # a text stored twice under one id or without any
                     seen.add(r["content"])
                     waiting.append(r)
                     size += len(r["bytes"])
@@ -185,7 +189,7 @@ def repeated_spans(docs: DataFrame, window: int = 400, id_col: str = "doc_id", t
     again = runs.where("copies = 1").join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select("digest", "first", "end")
     compared = contents.where("k > 1").select("at.*", "anchor", "content", (F.col("k") > MOST_SORTED_RUNS).alias("many"))
     wanted = compared.groupBy("digest").agg(F.collect_list(F.struct("digest", "first", "end", "anchor", "content", "many")).alias("runs"))
-    wanted = wanted.join(texts.select("digest", "id"), "digest").select("id", "runs").checkpoint()
+    wanted = wanted.join(texts.select("digest", "id"), "digest").select("digest", "id", "runs").checkpoint()
     segments = _run_bytes(docs, wanted, window, id_col, text_col).checkpoint()
     found = _sorted_repeats(segments.where("not many"), window).unionByName(_hashed_repeats(segments.where("many"), window))
     whole = texts.where("copies > 1").select("digest", F.lit(0).alias("first"), (F.col("n_bytes") - window + 1).cast("int").alias("end"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from recordlake.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repair, repeated_text, url_filter
 from recordlake.llm.fm_index import FMIndex
 from recordlake.llm.suffix_sort import repeated_windows, sort_suffixes
@@ -68,6 +69,25 @@ def test_repeated_strings_are_removed(spark, monkeypatch, most_sorted):
         assert bytes(r["kept_text"]) == bytes(b for i, b in enumerate(raw) if i not in covered)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_repeats_do_not_depend_on_ids(spark, doc_id):
+    rng = random.Random(8)
+    shared = sentence(rng, 60)
+    texts = [f"{sentence(rng, 40)} {shared} {sentence(rng, 40)}" for _ in range(4)]
+    docs = table(spark, texts)
+    kept = [{bytes(r["kept_text"]) for r in repeated_text.remove_repeats(d, 100).collect()} for d in (docs, docs.withColumn("doc_id", F.lit(doc_id).cast("long")))]
+    assert kept[0] == kept[1] and all(shared.encode() not in t for t in kept[0])
+
+
+def test_one_row_of_each_copied_text_stays_whatever_its_id(spark):
+    rng = random.Random(9)
+    a, b, c, d = (sentence(rng, 120) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (3, c), (4, d), (4, a), (4, b)]
+    docs = spark.createDataFrame([(i, t, "en", "s", "x") for i, t in rows], SCHEMA)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns and sorted(r["text"] for r in left.collect()) == sorted([a, b, c, d])
+
+
 def test_benchmark_passages_by_word_and_in_blocks(spark):
     rng = random.Random(4)
     items = [sentence(rng, n, "ab") for n in (0, 3, 10, 25)]
