@@ -85,3 +85,20 @@ def test_large_numbers_and_half_surrogates_do_not_end_the_job(spark):
     records = explode_records(replies)
     row = flatten_records(records, infer_bronze_schema(records)).first()
     assert (row["contribuinte_ni"], row["situacao"], row["tipo_credito"], row["valor"]) == ("12345678000195", "1e400", "a?", 2e7)
+
+
+def test_values_beside_an_object_form_of_their_field_are_kept(spark):
+    texts = [
+        '{"valor": 12, "situacao": "ok"}',
+        '{"valor": {"total": 3, "moeda": "BRL"}, "situacao": {"id": 1}}',
+        '{"valor": {"total": {"min": 1}}, "pais": null}',
+        '{"valor": "{a}", "pais": {"uf": "SP"}}',
+        '{"valor": [1, 2]}',
+    ]
+    records = spark.createDataFrame([(1, i, "k", t) for i, t in enumerate(texts)], "response_id long, record_index int, key string, record string")
+    flat = flatten_records(records, infer_bronze_schema(records))
+    rows = flat.orderBy("record_index").collect()
+    assert [r["valor"] for r in rows] == ["12", None, None, "{a}", "[1,2]"]
+    assert [(r["valor_total"], r["valor_total_min"], r["valor_moeda"]) for r in rows[1:3]] == [("3", None, "BRL"), (None, 1, None)]
+    assert [(r["situacao"], r["situacao_id"]) for r in rows[:2]] == [("ok", None), (None, 1)]
+    assert "pais" not in flat.columns and rows[3]["pais_uf"] == "SP"
