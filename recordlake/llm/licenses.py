@@ -81,6 +81,66 @@ NAMES = {
     "public-domain": (r"(?:in|into|to) the public domain", ("public domain",)),
 }
 
+#: Short names as they follow "licensed under", by label; SPDX identifiers are among them.
+SHORT_NAMES = {
+    "gpl": (r"(?:gnu )?gpl(?: ?v?[123](?: 0)?)?", ("gpl",)),
+    "lgpl": (r"(?:gnu )?lgpl(?: ?v?[23](?: [01])?)?", ("lgpl",)),
+    "agpl": (r"(?:gnu )?agpl(?: ?v?[13](?: 0)?)?", ("agpl",)),
+    "gfdl": (r"(?:gnu )?gfdl(?: 1 [123])?", ("gfdl",)),
+    "apache": (r"apache(?: ?v?[12](?: [01])?)?", ("apache",)),
+    "mit": (r"mit(?: 0)?|expat|x11", ("mit", "expat", "x11")),
+    "bsd": (r"(?:[01234] clause )?bsd(?: [01234] clause(?: patent| clear| lbnl| uc)?)?|0bsd", ("bsd",)),
+    "mpl": (r"mpl(?: ?v?[12](?: [01])?)?", ("mpl",)),
+    "epl": (r"epl(?: ?v?[12](?: 0)?)?", ("epl",)),
+    "cddl": (r"cddl(?: 1 [01])?", ("cddl",)),
+    "cpl": (r"cpl(?: 1 0)?", ("cpl",)),
+    "isc": (r"isc", ("isc",)),
+    "zlib": (r"zlib(?: acknowledgement)?", ("zlib",)),
+    "boost": (r"bsl 1 0", ("bsl 1 0",)),
+    "busl": (r"busl 1 1", ("busl",)),
+    "artistic": (r"artistic [12] 0(?: perl| cl8)?|clartistic", ("artistic",)),
+    "python": (r"psf(?: 2 0)?|python 2 0(?: 1)?", ("psf", "python 2 0")),
+    "unlicense": (r"(?:the )?unlicense", ("unlicense",)),
+    "wtfpl": (r"wtfpl", ("wtfpl",)),
+    "eupl": (r"eupl(?: ?v?1 [012])?", ("eupl",)),
+    "ofl": (r"(?:sil )?ofl(?: 1 [01])?(?: no rfn| rfn)?", ("ofl",)),
+    "odbl": (r"odbl(?: 1 0)?", ("odbl",)),
+    "odc-by": (r"odc by(?: 1 0)?", ("odc by",)),
+    "pddl": (r"pddl(?: 1 0)?", ("pddl",)),
+    "ms-pl": (r"ms pl", ("ms pl",)),
+    "ms-rl": (r"ms rl", ("ms rl",)),
+    "afl": (r"afl(?: [123] [012])?", ("afl",)),
+    "osl": (r"osl(?: [123] [01])?", ("osl",)),
+    "ncsa": (r"ncsa", ("ncsa",)),
+    "hpnd": (r"hpnd", ("hpnd",)),
+    "upl": (r"upl(?: 1 0)?", ("upl",)),
+    "sspl": (r"sspl(?: 1 0)?", ("sspl",)),
+    "cecill": (r"cecill(?: [12] [01]| [bc])?", ("cecill",)),
+    "mulan": (r"mulanpsl [12] 0", ("mulanpsl",)),
+    "cc0": (r"cc0(?: 1 0)?", ("cc0",)),
+    "cc-by": (r"cc by(?: [1234] [05])?", ("cc by",)),
+    "cc-by-sa": (r"cc by sa(?: [1234] [05])?", ("cc by sa",)),
+    "cc-by-nd": (r"cc by nd(?: [1234] [05])?", ("cc by nd",)),
+    "cc-by-nc": (r"cc by nc(?: [1234] [05])?", ("cc by nc",)),
+    "cc-by-nc-sa": (r"cc by nc sa(?: [1234] [05])?", ("cc by nc sa",)),
+    "cc-by-nc-nd": (r"cc by nc nd(?: [1234] [05])?", ("cc by nc nd",)),
+}
+
+#: SPDX identifiers that are product names or plain words elsewhere.
+SPDX_NAMES = {
+    "openssl": (r"openssl(?: standalone)?", ("openssl",)),
+    "postgresql": (r"postgresql", ("postgresql",)),
+    "ruby": (r"ruby", ("ruby",)),
+    "php": (r"php 3 0(?:1)?", ("php 3 0",)),
+    "vim": (r"vim", ("vim",)),
+    "curl": (r"curl", ("curl",)),
+    "tcl": (r"tcl", ("tcl",)),
+    "w3c": (r"w3c(?: \d+)?", ("w3c",)),
+    "unicode": (r"unicode (?:3 0|dfs 201[56]|tou)", ("unicode",)),
+    "zpl": (r"zpl [12] [01]", ("zpl",)),
+    "blueoak": (r"blueoak 1 0 0", ("blueoak",)),
+}
+
 #: Ways to state a license ({name} stands for the name's expression), keywords of the
 #: statement and its priority.  A full statement ranks above a bare name.
 FORMS = (
@@ -91,25 +151,65 @@ FORMS = (
     (r"(?:{name})", (), 1),
 )
 
-#: Full grant texts, known by a sentence that only they contain, with their label.
+#: Full grant texts, known by a sentence that only they contain, with their label.  Where one
+#: sentence begins another, the longer one counts.
 GRANTS = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy": "boost",
+    "to deal with the software without restriction": "ncsa",
     "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "permission to use copy modify and distribute this software for any purpose": "isc",
+    "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted": "hpnd",
+    "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted": "postgresql",
     "redistribution and use in source and binary forms with or without modification": "bsd",
     "this program is free software you can redistribute it and or modify": "gpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
+    "this library is free software you can redistribute it and or modify": "lgpl",
+    "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license": "gfdl",
     "you may not use this file except in compliance with the license": "apache",
+    "the contents of this file are subject to the terms of the common development and distribution license the license you may not use this file except in compliance with the license": "cddl",
+    "the contents of this file are subject to the mozilla public license version 1 1 the license you may not use this file except in compliance with the license": "mpl",
+    "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl",
+    "the accompanying program is provided under the terms of this eclipse public license": "epl",
+    "the accompanying program is provided under the terms of this common public license": "cpl",
+    "in no event will the authors be held liable for any damages arising from the use of this software": "zlib",
+    "you may make and give away verbatim copies of the source form of the software without restriction": "ruby",
+    "you may make and give away verbatim copies of the source form of the standard version of this package without restriction": "artistic",
+    "psf hereby grants licensee a nonexclusive royalty free world wide license": "python",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "you just do what the fuck you want to": "wtfpl",
+    "this font software is licensed under the sil open font license": "ofl",
+    "this product includes software developed by the openssl project for use in the openssl toolkit": "openssl",
+    "this source file is subject to version 3 01 of the php license": "php",
+    "this license governs use of the accompanying software if you use the software you accept this license": "ms-pl",
+    "waived all copyright and related or neighboring rights": "cc0",
 }
 HIGHEST_PRIORITY = 6
 
 
 def license_signatures() -> list[Signature]:
-    """The grant texts, then every license name in every form; highest priority first."""
+    """The grant texts, then every license name in every form; highest priority first.
+
+    An SPDX line can name several licenses.  The finding of a later one spans the earlier
+    ones, so it has a lower priority, which keeps both.
+    """
+    identifiers = SHORT_NAMES | SPDX_NAMES
+    listed = "|".join(name for name, _ in identifiers.values())
+    spdx = [
+        Signature(label, rf"spdx licen[cs]e identifier (?:(?:{listed})(?: only| or later)?(?: with(?: \w+){{1,5}}?)? (?:or|and) ){{{before}}}(?:{name})(?: only| or later)?", (keywords, ("spdx",)), 5 - before)
+        for before in range(4)
+        for label, (name, keywords) in identifiers.items()
+    ]
+    under = r"(?:licen[cs]ed|released|distributed|published|available) under (?:an? |the )?(?:terms of (?:an? |the )?)?"
+    short = [Signature(label, rf"{under}(?:{name})", (keywords, (" under ",)), 4) for label, (name, keywords) in SHORT_NAMES.items()]
     named = [
         Signature(label, form.format(name=name), tuple(k for k in (keywords, form_keywords) if k), priority)
         for form, form_keywords, priority in FORMS
         for label, (name, keywords) in NAMES.items()
     ]
-    return [Signature(label, text, ((text,),), HIGHEST_PRIORITY) for text, label in GRANTS.items()] + named
+    return [Signature(label, text, ((text,),), HIGHEST_PRIORITY) for text, label in GRANTS.items()] + spdx + short + named
 
 
 def _findings(text: str, rules: Sequence[tuple[Signature, re.Pattern]], keywords: frozenset[str]) -> list[tuple[str, int, int, int]]:

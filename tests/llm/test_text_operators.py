@@ -241,6 +241,27 @@ def test_license_mentions(spark):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_license_lines_of_code_headers(spark):
+    lines = {
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl",
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */": "gpl,mit",
+        "SPDX-License-Identifier: MIT OR Apache-2.0 OR Zlib": "apache,mit,zlib",
+        "The code is released under the GPL.": "gpl",
+        "It was released under MIT, see below": "mit",
+        "licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "This library is free software; you can redistribute it and/or modify it": "lgpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "boost",
+        "He studied under the mit brand; available under Ruby 3": "",
+    }
+    rows = licenses.license_summary(licenses.scan_licenses(table(spark, list(lines)))).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == list(lines.values())
+
+
 def test_url_rules_and_held_out_sites(spark):
     classifier = url_filter.train_url_classifier(url_filter.training_urls(spark))
     urls = {
