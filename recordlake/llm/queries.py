@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repair, repeated_text as repeats, url_filter
+from recordlake.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, ranked_search, repair, repeated_text as repeats, shared_lines, url_filter
 from recordlake.session import ensure_checkpoint_dir, new_run_dir
 from recordlake.sources.tables import read_table
 
@@ -100,3 +100,14 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_text", 256).alias("kept_sha256"),
     )
+
+
+def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the long lines that three or more documents share."""
+    left = shared_lines.drop_shared_lines(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(*(read_table(spark, tables_dir, name) for name in ("documents", "benchmark")))
