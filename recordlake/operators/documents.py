@@ -8,7 +8,7 @@ struct, a partial aggregation, so a document's versions are never sorted in one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.casts import lenient_date, parse_instant, utc_wall_clock
@@ -24,6 +24,16 @@ def _documents(silver: DataFrame) -> DataFrame:
     return kept.withColumn("_doc", ascii_digits(F.col("numero_perdcomp")))
 
 
+def latest_first() -> Column:
+    """Order of a document's versions: latest update first (unreadable last), then least status, nulls first."""
+    t = F.unix_micros(parse_instant(F.col("data_atualizacao")))
+    return F.struct(
+        F.coalesce(-t, F.lit(_NEVER)).alias("t"),
+        F.col("situacao").alias("s"),
+        F.col("data_atualizacao").alias("u"),
+    )
+
+
 def latest_status(silver: DataFrame) -> DataFrame:
     """Per document: status and update time of its latest version, and its number of versions.
 
@@ -31,13 +41,7 @@ def latest_status(silver: DataFrame) -> DataFrame:
     the smallest ``situacao`` by code point, nulls first.
     """
     docs = _documents(silver)
-    t = F.unix_micros(parse_instant(F.col("data_atualizacao")))
-    key = F.struct(
-        F.coalesce(-t, F.lit(_NEVER)).alias("t"),
-        F.col("situacao").alias("s"),
-        F.col("data_atualizacao").alias("u"),
-    )
-    g = docs.groupBy("_doc").agg(F.min(key).alias("k"), F.count("*").alias("n_versions"))
+    g = docs.groupBy("_doc").agg(F.min(latest_first()).alias("k"), F.count("*").alias("n_versions"))
     return g.select(
         F.col("_doc").alias("numero_perdcomp"),
         F.col("k.s").alias("situacao"),

@@ -21,6 +21,7 @@ from recordlake.operators.records import explode_records, flatten_records, infer
 from recordlake.operators.replies import coverage
 from recordlake.plans.layers import read_snapshot, write_snapshot
 from recordlake.plans.serving import append_to_serving
+from recordlake.sources.tables import path_exists
 
 
 @dataclass
@@ -39,10 +40,7 @@ class Lake:
 
     def done(self, spark: SparkSession, layer: str) -> bool:
         """True when the layer's last write committed (Spark left its _SUCCESS marker)."""
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(layer) + "/_SUCCESS")
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return path_exists(spark, self.path(layer) + "/_SUCCESS")
 
     def write(self, df: DataFrame, layer: str, partition_by: tuple[str, ...] = (), fmt: str | None = None) -> None:
         write_snapshot(df, self.path(layer), fmt or self.fmt, partition_by)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordlake.operators.serving import upsert_candidates
 from recordlake.plans.layers import append_rows, read_snapshot, write_snapshot
 from recordlake.session import lake_dir
+from recordlake.sources.tables import path_exists
 
 
 #: SQL states for a table that does not exist, by the standard and as databases report it.
@@ -46,10 +47,7 @@ class PathTable:
         return read_snapshot(spark, self.path, self.fmt)
 
     def exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return path_exists(spark, self.path)
 
     def append(self, df: DataFrame) -> None:
         append_rows(df, self.path, self.fmt)

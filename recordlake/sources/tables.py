@@ -18,6 +18,12 @@ FILING_RECORDS = "filing_records"
 SERVING_FILINGS = "serving_filings"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder exists, on any file system that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One published table of the folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -31,9 +31,9 @@ def _classified(spark: SparkSession, tables_dir: str, name: str, outputs: tuple[
     return out
 
 
-def _bronze(spark: SparkSession, tables_dir: str, name: str) -> sr.StreamOutput:
+def _bronze(spark: SparkSession, tables_dir: str, name: str, output: str) -> sr.StreamOutput:
     out = sr.StreamOutput(new_run_dir(spark, name))
-    sr.bronze_stream(spark, _stream(spark, tables_dir), out)
+    sr.bronze_stream(spark, _stream(spark, tables_dir), out, (output,))
     return out
 
 
@@ -61,10 +61,10 @@ def stream_hourly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows of landing replies, exactly once per reply, surviving restarts."""
-    out = _bronze(spark, tables_dir, "stream_bronze_ingest")
+    out = _bronze(spark, tables_dir, "stream_bronze_ingest", "bronze")
     return out.read(spark, "bronze", ", ".join(f"{c} string" for c in sr.BRONZE_COLUMNS)).select(*sr.BRONZE_COLUMNS)
 
 
 def stream_latest_document_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest known status per document number, maintained from landing replies."""
-    return sr.current_latest(spark, _bronze(spark, tables_dir, "stream_latest_document_status"))
+    return sr.current_latest(spark, _bronze(spark, tables_dir, "stream_latest_document_status", "latest"))

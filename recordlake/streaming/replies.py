@@ -7,10 +7,10 @@ them in the RocksDB state store once they outgrow an executor's memory.
 
 Outputs are written with ``foreachBatch`` into one folder per batch id,
 overwritten if a batch is replayed after a restart, so each batch lands exactly
-once.  Aggregated outputs are kept as per-batch partial results (counts,
-latest-status picks) and combined when read; both combinations are
-associative, so no state beyond the de-duplication is needed and a restart
-resumes from the checkpoint without losing or repeating rows.
+once.  Counts are kept as per-batch partial results and summed when read.  The
+latest status of every document is merged into a table keyed by document number;
+merging a reply twice changes nothing, so that job needs no memory of past replies.
+A restart resumes from the checkpoint without losing or repeating rows.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.functions.casts import micros_between, wall_clock_floor
-from recordlake.operators.documents import latest_status
+from recordlake.operators.documents import latest_first, latest_status
 from recordlake.operators.replies import with_outcome
 from recordlake.plans.jobs import bronze_from_replies
 from recordlake.operators.records import FILING_TEXT_COLUMNS
+from recordlake.sources.switched import KeyedTable
+from recordlake.sources.tables import path_exists
 
 BRONZE_COLUMNS = ("response_id", "record_index", "key", *FILING_TEXT_COLUMNS)
 
@@ -65,8 +67,7 @@ class StreamOutput:
         df.write.mode("overwrite").parquet(f"{self.table(name)}/batch={batch_id}")
 
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.table(name))
-        if not table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(table):
+        if not path_exists(spark, self.table(name)):
             return spark.createDataFrame([], schema)
         return spark.read.parquet(self.table(name)).drop("batch")
 
@@ -138,21 +139,31 @@ def classify_stream(
     run_available(distinct_landings(stream), out, handle)
 
 
-def bronze_stream(spark: SparkSession, stream: DataFrame, out: StreamOutput) -> None:
-    """Append the bronze rows of each landing reply; also keep per-batch latest statuses."""
+BRONZE_OUTPUTS = ("bronze", "latest")
+
+
+def latest_table(out: StreamOutput) -> KeyedTable:
+    """The latest status of every document number, kept by :func:`bronze_stream`."""
+    return KeyedTable(out.table("latest"), "numero_perdcomp", LATEST)
+
+
+def bronze_stream(
+    spark: SparkSession, stream: DataFrame, out: StreamOutput, outputs: tuple[str, ...] = BRONZE_OUTPUTS
+) -> None:
+    """Append the bronze rows of each landing reply and keep the latest status of every document."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows, records = bronze_from_replies(batch)
-        bronze = rows.select(*BRONZE_COLUMNS).persist()
+        bronze = rows.select(*BRONZE_COLUMNS)
         try:
-            out.write_batch(bronze, "bronze", batch_id)
-            picks = latest_status(bronze).select("numero_perdcomp", "situacao", "data_atualizacao")
-            out.write_batch(picks, "latest", batch_id)
+            if "bronze" in outputs:
+                out.write_batch(bronze, "bronze", batch_id)
+            if "latest" in outputs:
+                latest_table(out).merge(latest_status(bronze).drop("n_versions"), latest_first())
         finally:
-            bronze.unpersist()
             records.unpersist()
 
-    run_available(distinct_landings(stream), out, handle)
+    run_available(distinct_landings(stream) if "bronze" in outputs else stream, out, handle)
 
 
 def current_counts(spark: SparkSession, out: StreamOutput) -> DataFrame:
@@ -169,7 +180,5 @@ def current_hourly(spark: SparkSession, out: StreamOutput) -> DataFrame:
 
 
 def current_latest(spark: SparkSession, out: StreamOutput) -> DataFrame:
-    """Latest status per document over every batch's picks (the pick is associative)."""
-    picks = out.read(spark, "latest", LATEST)
-    # Each pick is a silver-like row, so the same latest-status rule combines them.
-    return latest_status(picks).select("numero_perdcomp", "situacao", "data_atualizacao")
+    """Latest status per document number after every reply handled so far."""
+    return latest_table(out).read(spark)
