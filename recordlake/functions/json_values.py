@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlake._ship import ship_by_value
+from recordlake.functions.naming import column_name
 
 # Executors receive this module's functions inside the UDFs themselves, so the
 # package does not have to be installed on every worker.
@@ -123,14 +125,25 @@ RECORD_AND_SHAPE = T.StructType(
 )
 
 
-def _records_and_shapes(text, decoder, signature=None):
+def plain_numbers(obj: dict, text_columns: frozenset[str], above: tuple[str, ...] = ()) -> dict:
+    """The record with numbers that go to text columns as plain decimal text, never with an exponent."""
+    for name, v in obj.items():
+        if isinstance(v, dict):
+            plain_numbers(v, text_columns, (*above, name))
+        elif isinstance(v, float) and column_name([*above, name]) in text_columns:
+            obj[name] = format(Decimal(repr(v)), "f")
+    return obj
+
+
+def _records_and_shapes(text, decoder, signature=None, text_columns=frozenset()):
     """Bronze records of a body with their shape signatures, from one decode."""
     signature = signature or shape_signature
     ok, value = decode(text, decoder)
     if not ok or value is None:
         return []
     items = value if isinstance(value, list) else [value]
-    return [(canonical(v), signature(v)) if isinstance(v, dict) else (None, None) for v in items]
+    shapes = [signature(v) if isinstance(v, dict) else None for v in items]
+    return [(canonical(plain_numbers(v, text_columns)) if isinstance(v, dict) else None, s) for v, s in zip(items, shapes)]
 
 
 def _scalar_kind(v) -> str:
@@ -270,15 +283,19 @@ def _body_shape_udf(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["valid", "truthy", "is_array", "n_records", "kind"])
 
 
-@F.pandas_udf(T.ArrayType(RECORD_AND_SHAPE))
-def _body_records_and_shapes_udf(bodies: pd.Series) -> pd.Series:
-    dec, cache = strict_decoder(), SignatureCache()
-    return pd.Series([_records_and_shapes(b, dec, cache) for b in bodies])
+def body_records_and_shapes(body: Column, text_columns: tuple[str, ...] = ()) -> Column:
+    """array<struct<record, signature>>: each record of a body as JSON text with its shape.
+
+    Numbers that belong to one of the bronze columns ``text_columns`` are given as text.
+    """
+    columns = frozenset(text_columns)
 
+    @F.pandas_udf(T.ArrayType(RECORD_AND_SHAPE))
+    def records(bodies: pd.Series) -> pd.Series:
+        dec, cache = strict_decoder(), SignatureCache()
+        return pd.Series([_records_and_shapes(b, dec, cache, columns) for b in bodies])
 
-def body_records_and_shapes(body: Column) -> Column:
-    """array<struct<record, signature>>: each record of a body as JSON text with its shape."""
-    return _body_records_and_shapes_udf(body)
+    return records(body)
 
 
 def body_shape(body: Column) -> Column:

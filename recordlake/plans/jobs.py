@@ -114,8 +114,9 @@ def ingest_bronze(
     run_ids = runs.filter(F.col("run_kind") == run_kind).select("run_id")
     picked = replies.join(run_ids, "run_id", "left_semi").join(keys, "key", "left_semi")
     stored = store_replies(spark, picked, lake)
+    bronze = write_bronze(spark, stored, lake)  # first, as colliding column names end the job here
     write_manifest(spark, stored, lake)
-    return write_bronze(spark, stored, lake)
+    return bronze
 
 
 def promote_silver(spark: SparkSession, bronze_path: str, silver_path: str, fmt: str = "parquet") -> DataFrame:
@@ -260,10 +261,10 @@ def full_refresh(
         window = replies.filter((F.col("start_date") == F.lit(start)) & (F.col("end_date") == F.lit(end)))
         store_replies(spark, window.join(keys, "key", "left_semi"), lake)
     stored = lake.read(spark, "replies", fmt="parquet")
-    if not lake.done(spark, "manifest"):
-        write_manifest(spark, stored, lake)
     if not lake.done(spark, "bronze"):
         write_bronze(spark, stored, lake)
+    if not lake.done(spark, "manifest"):
+        write_manifest(spark, stored, lake)
     if not lake.done(spark, "silver"):
         write_snapshot(lake.read(spark, "bronze", fmt="parquet"), lake.path("silver"), lake.fmt,
                        source_path=lake.path("bronze"))

@@ -27,7 +27,7 @@ from recordlake.operators import audit, documents, keylists, records, replies, r
 from recordlake.operators.curate import GOLD_COLUMNS, GOLD_SCHEMA, curate, in_lookback
 from recordlake.plans import jobs
 from recordlake.plans.layers import export_delimited, read_delimited, write_snapshot
-from recordlake.session import as_date, new_run_dir
+from recordlake.session import as_date, ensure_checkpoint_dir, new_run_dir
 from recordlake.sources.tables import (
     read_layer,
     API_RESPONSES,
@@ -406,29 +406,10 @@ def _shape_counts(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] =
 
 def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat bronze schema of all data replies: column, type and records holding it."""
-    counts = _shape_counts(spark, tables_dir).persist()
-    try:
-        return _record_schema(spark, counts)
-    finally:
-        counts.unpersist()
-
-
-def _record_schema(spark: SparkSession, counts: DataFrame) -> DataFrame:
-    merged = records.collect_leaf_kinds(records.leaves_of(counts))
-    by_path = records.assemble_types(merged)
-    per_name: dict[str, list[str]] = {}
-    for path, (type_name, _) in by_path.items():
-        per_name.setdefault(records.column_name(list(path)), []).append(type_name)
-    types = spark.createDataFrame(
-        [(n, records.merge_column_types(t)) for n, t in sorted(per_name.items())],
-        "column_name string, data_type string",
-    )
+    ensure_checkpoint_dir(spark)
+    counts = _shape_counts(spark, tables_dir).checkpoint()
     held = records.column_counts(counts).groupBy("column_name").agg(F.sum("n").alias("n_records"))
-    out = types.join(held, "column_name", "left").select(
-        "column_name", "data_type", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records")
-    )
-    # One row per column: small enough to hold, so the cached shape counts can be released.
-    return spark.createDataFrame(out.collect(), out.schema)
+    return records.column_types(counts).join(held, "column_name")
 
 
 def record_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:

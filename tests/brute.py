@@ -192,24 +192,16 @@ def merged_type(values: list) -> str:
 
 
 def infer_record_schema(tables_dir: str) -> list[tuple]:
-    by_path: dict[tuple, list] = {}
+    values: dict[str, list] = {}
     n_records: dict[str, int] = {}
     for _, rec in data_records(tables_dir):
         names = set()
         for path, value in leaves(rec):
-            by_path.setdefault(path, []).append(value)
             names.add(snake("_".join(path)))
+            values.setdefault(snake("_".join(path)), []).append(value)
         for n in names:
             n_records[n] = n_records.get(n, 0) + 1
-    per_name: dict[str, list[str]] = {}
-    for path, values in by_path.items():
-        per_name.setdefault(snake("_".join(path)), []).append(merged_type(values))
-    out = []
-    for name, types in per_name.items():
-        distinct = set(types)
-        t = distinct.pop() if len(distinct) == 1 else ("double" if distinct <= {"bigint", "double"} else "string")
-        out.append((name, t, n_records.get(name, 0)))
-    return out
+    return [(name, merged_type(found), n_records[name]) for name, found in values.items()]
 
 
 def record_field_paths(tables_dir: str) -> list[tuple]:
