@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.operators.keylists import run_lists, scan_lines
@@ -166,45 +166,28 @@ def key_coverage(replies: DataFrame) -> DataFrame:
     )
 
 
+def first_replies(replies: DataFrame, by: list[str], n: int) -> DataFrame:
+    """The first ``n`` distinct replies of every ``by`` group, numbered by ``round``: response_id, status.
+
+    They are ordered by request time, then id.  Each task sends on no more than ``n``
+    replies of a group, so a group of any size is ranked without being gathered.
+    """
+    found = distinct_replies(replies, *by, "requested_at", "status")
+    order = Window.partitionBy(*by).orderBy("requested_at", "response_id")
+    ranked = found.withColumn("round", F.row_number().over(order)).where(F.col("round") <= n)
+    return ranked.select(*by, "round", "response_id", "status")
+
+
 def settle_rounds(replies: DataFrame, max_rounds: int = 3) -> DataFrame:
     """Final reply per (run_id, key) when transient failures are re-sent for up to ``max_rounds``.
 
-    Stored replies answer the rounds in order of requested_at, then response_id.
-    Each round picks the next reply of every still-open request with a
-    per-request ``min`` (a partial aggregation, so even a request with a huge
-    number of replies is never sorted in one task).  A request closes at its
-    first non-transient reply, at round ``max_rounds``, or when its replies run out.
+    Stored replies answer the rounds in order of requested_at, then response_id.  A request
+    closes at its first non-transient reply, at round ``max_rounds``, or when its replies run out.
     """
-    groups = ["run_id", "key"]
-    order = F.struct("requested_at", "response_id")
-    d = distinct_replies(replies, "run_id", "key", "requested_at", "status")
-    finals = []
-    open_after = None
-    for rnd in range(1, max_rounds + 1):
-        if open_after is None:
-            candidates = d
-        else:
-            last = open_after.select(*groups, F.col("at").alias("_at"), F.col("id").alias("_id"))
-            candidates = d.join(last, groups).filter(order > F.struct(F.col("_at"), F.col("_id")))
-        picked = candidates.groupBy(*groups).agg(
-            F.min(F.struct("requested_at", "response_id", "status")).alias("p")
-        ).select(
-            *groups,
-            F.lit(rnd).alias("rounds_used"),
-            F.col("p.requested_at").alias("at"),
-            F.col("p.response_id").alias("id"),
-            F.col("p.status").alias("final_status"),
-            (~is_transient(F.col("p.status"))).alias("settled"),
-        )
-        if open_after is not None:
-            # Requests still open whose replies ran out keep their last reply.
-            finals.append(open_after.join(picked.select(*groups), groups, "left_anti"))
-        if rnd == max_rounds:
-            finals.append(picked)
-        else:
-            finals.append(picked.filter(F.col("settled")))
-            open_after = picked.filter(~F.col("settled"))
-    out = finals[0]
-    for f in finals[1:]:
-        out = out.unionByName(f)
-    return out.select(*groups, F.col("rounds_used").cast("int"), "final_status", "settled")
+    answer = F.struct("round", "status")
+    settled = F.min(F.when(~is_transient(F.col("status")), answer))
+    rounds = first_replies(replies, ["run_id", "key"], max_rounds).groupBy("run_id", "key")
+    finals = rounds.agg(settled.alias("settled"), F.max(answer).alias("last")).withColumn("final", F.coalesce("settled", "last"))
+    return finals.select(
+        "run_id", "key", F.col("final.round").alias("rounds_used"), F.col("final.status").alias("final_status"), F.col("settled").isNotNull().alias("settled")
+    )

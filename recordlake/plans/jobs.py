@@ -21,6 +21,7 @@ from recordlake.operators.records import explode_records, flatten_records, infer
 from recordlake.operators.replies import coverage
 from recordlake.plans.layers import read_snapshot, write_snapshot
 from recordlake.plans.serving import append_to_serving
+from recordlake.session import ensure_checkpoint_dir
 from recordlake.sources.tables import path_exists
 
 
@@ -197,30 +198,28 @@ def resume_run(
     run: DataFrame,
     replies_path: str,
     spec,
+    portion: int = 1_000,
 ) -> DataFrame:
     """Send the requests of a stopped run that lack a settled reply; append their replies.
 
     ``run`` is the run's row of ``fetch_runs``; ``replies_path`` holds the stored
-    replies.  Only unsettled keys are sent, as attempt ``max(attempt) + 1`` of
-    the run, and the new replies are appended to the stored replies.  Returns
-    the replies that were added.
+    replies.  Only unsettled keys are sent, as attempt ``max(attempt) + 1`` of the run.
+    Replies are added after about every ``portion`` requests, so another stop keeps them.
+    Returns the replies that were added.
     """
     from recordlake.operators.runs import unsettled_requests
-    from recordlake.sources.fetch import fetch_replies
+    from recordlake.sources.fetch import fetch_replies, in_portions
 
+    ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(replies_path)
     run_id = run.select("run_id").first()[0]
-    todo = unsettled_requests(key_lines, run, stored)
-    requests = todo.select(F.xxhash64("key").alias("line_id"), "key", "start_date", "end_date")
-    previous = stored.filter(F.col("run_id") == run_id).agg(F.max("attempt")).first()[0] or 0
-    fetched = fetch_replies(requests, spec).select(*_LOGGED, "key")
-    added = as_stored_replies(fetched, run_id, previous + 1)
-    # Stage the new replies first: the fetch runs once and never reads the table it extends.
-    staged_path = f"{replies_path.rstrip('/')}_resume_{run_id}_{previous + 1}"
-    added.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    staged.select(*stored.columns).write.mode("append").parquet(replies_path)
-    return staged
+    # Stored first: what is sent must not depend on the table that grows meanwhile.
+    todo = unsettled_requests(key_lines, run, stored).select(F.xxhash64("key").alias("line_id"), "*").checkpoint()
+    attempt = (stored.filter(F.col("run_id") == run_id).agg(F.max("attempt")).first()[0] or 0) + 1
+    for part in in_portions(todo, portion, ("key",)):
+        added = as_stored_replies(fetch_replies(part, spec), run_id, attempt)
+        added.select(*stored.columns).write.mode("append").parquet(replies_path)
+    return spark.read.schema(stored.schema).parquet(replies_path).where((F.col("run_id") == run_id) & (F.col("attempt") == attempt))
 
 
 def curate_with_quarantine(spark: SparkSession, silver: DataFrame, lake: Lake, run_date: date) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlake._ship import ship_by_value
+from recordlake.sources.tables import path_exists
 
 # Executors receive this module's functions inside the UDFs themselves, so the
 # package does not have to be installed on every worker.
@@ -97,9 +98,10 @@ def _fetch_partition(spec: FetchSpec) -> Callable[[Iterator[pd.DataFrame]], Iter
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = spec.transport_factory()
-        # Tasks take turns: each starts one interval of the total rate after the one before.
+        # Tasks take turns: each starts one interval of the total rate after the one before,
+        # and the first one an interval after all requests of earlier jobs.
         task = TaskContext.get()
-        next_slot = spec.clock() + (task.partitionId() / spec.rate if task and spec.rate > 0 else 0.0)
+        next_slot = spec.clock() + ((task.partitionId() + 1) / spec.rate if task and spec.rate > 0 else 0.0)
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
@@ -137,14 +139,20 @@ def fetch_replies(requests: DataFrame, spec: FetchSpec) -> DataFrame:
     return spread.mapInPandas(_fetch_partition(spec), REPLY_SCHEMA)
 
 
+def in_portions(requests: DataFrame, size: int, by: tuple[str, ...]) -> Iterator[DataFrame]:
+    """The requests in parts of about ``size``, dealt by the columns that tell them apart; store them first."""
+    portions = math.ceil(requests.count() / size)
+    for number in range(portions):
+        yield requests.where(F.pmod(F.xxhash64(*by), F.lit(portions)) == number)
+
+
 def fetch_and_store(spark: SparkSession, requests: DataFrame, spec: FetchSpec, path: str, portion: int = 1_000) -> DataFrame:
     """Send the requests once, append their replies to ``path`` and return the stored rows.
 
     Replies are committed after about every ``portion`` requests, so a fetch that stops
     keeps all but the last of them.
     """
-    portions = max(1, math.ceil(requests.count() / portion))
-    for number in range(portions):
-        part = requests.where(F.pmod(F.xxhash64("line_id", "key"), F.lit(portions)) == number)
+    for part in in_portions(requests, portion, ("line_id", "key")):
         fetch_replies(part, spec).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.schema(REPLY_SCHEMA)
+    return stored.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], REPLY_SCHEMA)
