@@ -5,6 +5,8 @@ order), left-padded with ASCII zeros to fourteen characters.  Longer keys are
 never truncated and no check digit is tested, so the rule is idempotent.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +29,28 @@ def normalize_key(c: Column, width: int = KEY_WIDTH) -> Column:
 def key_line(c: Column) -> Column:
     """A key-list line with white space stripped; blank lines become ''."""
     return strip_unicode(c)
+
+
+# A number with a fraction, an exponent or both, as spreadsheets write long keys.
+_WRITTEN_AS_NUMBER = r"^[0-9]+(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)\z"
+
+
+@lru_cache(maxsize=None)
+def _decimal_digits() -> tuple[str, str]:
+    """Every decimal digit beyond ASCII, and the ASCII digits of the same value."""
+    digits = [c for c in map(chr, range(0x80, 0x110000)) if c.isdecimal()]
+    return "".join(digits), "".join(str(int(c)) for c in digits)
+
+
+def company_key(c: Column, width: int = KEY_WIDTH) -> Column:
+    """The company that a text names: its digits as ASCII, left-padded with '0' to ``width``.
+
+    A number with a fraction or an exponent (``1.2345E13``) stands for its integer part.
+    Null without digits, for all zeros and for more than ``width`` digits.
+    """
+    text = strip_unicode(c)
+    whole = F.floor(text.try_cast("decimal(38,18)")).cast("string")
+    digits = F.when(text.rlike(_WRITTEN_AS_NUMBER), whole).otherwise(key_digits(text))
+    ascii_only = F.when(digits.rlike("[^0-9]"), F.translate(digits, *_decimal_digits())).otherwise(digits)
+    names_one = ascii_only.rlike("[1-9]") & (F.length(ascii_only) <= width)
+    return F.when(names_one, F.lpad(ascii_only, width, "0"))

@@ -18,7 +18,8 @@ from recordlake.functions.text import ascii_digits, normalize_label
 _NEVER = 2**62
 
 
-def _documents(silver: DataFrame) -> DataFrame:
+def numbered_documents(silver: DataFrame) -> DataFrame:
+    """Silver rows that name a document, with its digits in ``_doc``."""
     # A number with an ASCII digit cleans to a non-empty text; test that first, clean once.
     kept = silver.filter(F.col("numero_perdcomp").rlike("[0-9]"))
     return kept.withColumn("_doc", ascii_digits(F.col("numero_perdcomp")))
@@ -40,7 +41,7 @@ def latest_status(silver: DataFrame) -> DataFrame:
     Latest: greatest ``data_atualizacao`` instant (unreadable lowest), ties to
     the smallest ``situacao`` by code point, nulls first.
     """
-    docs = _documents(silver)
+    docs = numbered_documents(silver)
     g = docs.groupBy("_doc").agg(F.min(latest_first()).alias("k"), F.count("*").alias("n_versions"))
     return g.select(
         F.col("_doc").alias("numero_perdcomp"),
@@ -52,7 +53,7 @@ def latest_status(silver: DataFrame) -> DataFrame:
 
 def status_history(silver: DataFrame) -> DataFrame:
     """Per document and normalised status: first and last update (UTC wall clock) and rows."""
-    docs = _documents(silver)
+    docs = numbered_documents(silver)
     seen = parse_instant(F.col("data_atualizacao"))
     g = docs.groupBy(F.col("_doc").alias("numero_perdcomp"), normalize_label(F.col("situacao")).alias("situacao"))
     agg = g.agg(F.min(seen).alias("first"), F.max(seen).alias("last"), F.count("*").alias("n_rows"))
@@ -72,7 +73,7 @@ def conflicting_versions(silver: DataFrame) -> DataFrame:
     Fields: document type, credit type (normalised labels), company key
     (normalised key) and filing date (gold's date rule); nulls are ignored.
     """
-    docs = _documents(silver)
+    docs = numbered_documents(silver)
     values = F.array(
         F.struct(F.lit("tipo_documento").alias("field"), normalize_label(F.col("tipo_documento")).alias("v")),
         F.struct(F.lit("tipo_credito").alias("field"), normalize_label(F.col("tipo_credito")).alias("v")),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.operators.keylists import run_lists, scan_lines
 from recordlake.functions.casts import micros_between, wall_clock_floor
 from recordlake.functions.keys import normalize_key
-from recordlake.operators.replies import classify_replies, distinct_replies, is_transient, with_outcome
+from recordlake.operators.replies import DATA, EMPTY, classify_replies, distinct_replies, is_transient, with_outcome
 
 
 def run_summary(runs: DataFrame, replies: DataFrame) -> DataFrame:
@@ -191,3 +193,23 @@ def settle_rounds(replies: DataFrame, max_rounds: int = 3) -> DataFrame:
     return finals.select(
         "run_id", "key", F.col("final.round").alias("rounds_used"), F.col("final.status").alias("final_status"), F.col("settled").isNotNull().alias("settled")
     )
+
+
+def coverage_gaps(listed: DataFrame, replies: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per listed key: the unbroken stretches of days from ``first_day`` to ``last_day`` that no successful reply covers.
+
+    A reply with the outcome data or empty covers its whole requested range.
+    """
+    known = with_outcome(replies.select("key", "start_date", "end_date", "status", "body")).where(F.col("outcome").isin(DATA, EMPTY))
+    start, end = F.greatest("start_date", F.lit(first_day)), F.least("end_date", F.lit(last_day))
+    spans = known.select("key", start.alias("start"), end.alias("end")).where("start <= end")
+    # At most one row for each key and day goes on, however many replies there are.
+    spans = spans.groupBy("key", "start").agg(F.max("end").alias("end")).join(listed, "key", "left_semi")
+    # The day before the period counts as covered, so that every key has a first span.
+    before = F.date_sub(F.lit(first_day), 1)
+    spans = spans.unionByName(listed.select("key", before.alias("start"), before.alias("end")))
+    by_start = Window.partitionBy("key").orderBy("start")
+    covered_to = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    next_start = F.coalesce(F.lead("start").over(by_start), F.date_add(F.lit(last_day), 1))
+    gaps = spans.select("key", F.date_add(covered_to, 1).alias("gap_start"), F.date_sub(next_start, 1).alias("gap_end"))
+    return gaps.where("gap_start <= gap_end").withColumn("n_days", F.datediff("gap_end", "gap_start").cast("long") + 1)

@@ -111,3 +111,20 @@ def upsert_candidates(gold_with_update: DataFrame, serving: DataFrame) -> DataFr
     key = F.struct((-F.col("_side")).alias("a"), (-F.col("_t")).alias("b"), F.struct(*cols).alias("r"))
     picked = both.groupBy("numero_perdcomp").agg(F.min(key).alias("k"))
     return picked.select(*[F.col(f"k.r.{c}").alias(c) for c in cols])
+
+
+def status_intervals(serving: DataFrame) -> DataFrame:
+    """Per document and unbroken status: the load dates it was valid from and to.
+
+    A document has one status on each load date: the least of its normalised ones, null
+    first.  An interval ends on the day before the next one begins; the last is current
+    and has no end.
+    """
+    status = F.min(F.struct(normalize_label(F.col("situacao")).alias("situacao"))).alias("s")
+    daily = serving.groupBy("numero_perdcomp", F.col("data_processamento").alias("valid_from")).agg(status)
+    by_day = Window.partitionBy("numero_perdcomp").orderBy("valid_from")
+    begins = ~F.lag("s").over(by_day).eqNullSafe(F.col("s"))
+    next_from = F.lead("valid_from").over(by_day)
+    return daily.withColumn("begins", begins).where("begins").select(
+        "numero_perdcomp", "s.situacao", "valid_from", F.date_sub(next_from, 1).alias("valid_to"), next_from.isNull().alias("is_current")
+    )

@@ -8,8 +8,7 @@ return what they wrote, read back.
 
 Dated queries take a ``run_date``.  Gold curation defaults to
 :data:`CURATION_DATE`, the first scheduled date after the published run
-calendar; the dated-run replays default to the 2026-03-01 run of the
-``lista_norte`` list.
+calendar; the incremental curation defaults to the run of 2026-03-01.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from recordlake.functions.json_values import signature_leaves
 from recordlake.functions.keys import normalize_key
 from recordlake.functions.text import code_points, utf8_bytes
-from recordlake.operators import audit, documents, keylists, records, replies, runs, serving, sketches
+from recordlake.operators import audit, companies, decisions, documents, keylists, records, replies, runs, serving, sketches
 from recordlake.operators.curate import GOLD_COLUMNS, GOLD_SCHEMA, curate, in_lookback
 from recordlake.plans import jobs
 from recordlake.plans.layers import export_delimited, read_delimited, write_snapshot
@@ -40,7 +39,8 @@ from recordlake.sources.tables import (
 
 CURATION_DATE = date(2027, 1, 1)
 REPLAY_RUN_DATE = date(2026, 3, 1)
-REPLAY_LIST = "lista_norte"
+#: First day of which filings are fetched, and the last one that the published runs cover.
+HISTORY_START, LAST_DAY = date(2010, 1, 1), date(2026, 12, 31)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -191,6 +191,26 @@ def serving_reconcile(spark: SparkSession, tables_dir: str, run_date: date | str
     return serving.serving_reconcile(gold, _t(spark, tables_dir, SERVING_FILINGS))
 
 
+def serving_history_scd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status history of the serving table: one row per document and status interval."""
+    return serving.status_intervals(_t(spark, tables_dir, SERVING_FILINGS))
+
+
+def company_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per company of the key lists, filings and serving table, all spellings of its key joined."""
+    return companies.company_master(*(_t(spark, tables_dir, t) for t in (KEY_LINES, FILING_RECORDS, SERVING_FILINGS)))
+
+
+def credit_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claimed credit per company and current status of its documents."""
+    return companies.credit_position(_t(spark, tables_dir, FILING_RECORDS))
+
+
+def decision_time(spark: SparkSession, tables_dir: str, snapshot: date | str = LAST_DAY) -> DataFrame:
+    """Per credit type: documents, decided ones, and the median wait for the first decision."""
+    return decisions.decision_times(_t(spark, tables_dir, FILING_RECORDS), as_date(snapshot))
+
+
 def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company: serving rows and a sketch estimate of its distinct documents."""
     return sketches.approx_documents_per_company(_t(spark, tables_dir, SERVING_FILINGS))
@@ -316,6 +336,12 @@ def fetch_until_settled(spark: SparkSession, tables_dir: str, max_rounds: int =
     return runs.settle_rounds(_t(spark, tables_dir, API_RESPONSES), max_rounds)
 
 
+def coverage_gaps(spark: SparkSession, tables_dir: str, last_day: date | str = LAST_DAY) -> DataFrame:
+    """Per listed key: the periods since 2010 that no successful reply ever covered."""
+    listed = keylists.listed_keys(_t(spark, tables_dir, KEY_LINES))
+    return runs.coverage_gaps(listed, _t(spark, tables_dir, API_RESPONSES), HISTORY_START, as_date(last_day))
+
+
 def key_fetch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key as sent: requests, data replies, request span, latest outcome, last data run date."""
     return runs.key_fetch_history(_t(spark, tables_dir, API_RESPONSES), _t(spark, tables_dir, FETCH_RUNS))

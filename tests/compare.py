@@ -37,13 +37,13 @@ def canon(rows) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=_order)
 
 
-def sql_expected(tables_dir: str, name: str):
+def sql_expected(tables_dir: str, name: str, folder: Path = SQL_DIR):
     """(columns, rows) of the SQL statement ``name`` over the folder's tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    rel = con.sql((SQL_DIR / f"{name}.sql").read_text())
+    rel = con.sql((folder / f"{name}.sql").read_text())
     return rel.columns, canon(rel.fetchall())
 
 
