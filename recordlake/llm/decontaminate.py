@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from recordlake.llm.fm_index import FMIndex
 from recordlake.llm.texts import WORD_BYTES, words_of
+from recordlake.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 10
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -108,6 +109,44 @@ def _blocks(benchmark: DataFrame, most_bytes: int, item_col: str, text_col: str)
         yield [(r["item"], bytes(r["text"])) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k).collect()]
 
 
+#: What a pass over the texts adds to their rows.
+FOUND = "n_words long, spans array<struct<first_word: long, last_word: long>>, items array<string>"
+
+
+def _search_all(rows: DataFrame, text_at: int, blocks: Iterator[list[tuple[str, bytes]]]) -> DataFrame:
+    """``rows`` and what ``FOUND`` says of their whole texts, which stand in column ``text_at``.
+
+    Each block of the benchmark is one pass over the unchanged texts and adds to what was
+    found before.  Passes are jobs of their own, so a worker holds one block at a time.
+    """
+    width = len(rows.columns)
+    out = StructType([*rows.schema, *StructType.fromDDL(FOUND)])
+    for number, block in enumerate(blocks):
+        windows = benchmark_windows(block)
+        # Plain values, as executors need not have this package to read them.
+        shared = rows.sparkSession.sparkContext.broadcast((windows.words, windows.rows, windows.items))
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            windows, schema = Windows(*shared.value), to_arrow_schema(out)
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                found = search_texts((t.as_py() for t in batch.column(text_at).cast(pa.large_binary())), windows)
+                spans, items = [f.spans for f in found], [f.items for f in found]
+                if batch.num_columns > width:
+                    spans = [merge_spans([(s["first_word"], s["last_word"]) for s in old] + new) for old, new in zip(batch.column(width + 1).to_pylist(), spans)]
+                    items = [new.union(old) for old, new in zip(batch.column(width + 2).to_pylist(), items)]
+                made = [[f.n_words for f in found], [[{"first_word": a, "last_word": b} for a, b in s] for s in spans], [sorted(i) for i in items]]
+                made = [pa.array(c, f.type) for c, f in zip(made, list(schema)[width:])]
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(width)), *made], schema=schema)
+
+        if number:
+            ensure_checkpoint_dir(rows.sparkSession)
+            rows = rows.checkpoint()
+        rows = rows.mapInArrow(run, out)
+    return rows
+
+
 def find_benchmark_text(
     docs: DataFrame, benchmark: DataFrame, most_bytes: int = 4_000_000, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
@@ -116,34 +155,10 @@ def find_benchmark_text(
     Returns the id, ``n_words``, ``spans`` (merged runs of hit words as first and last word,
     from 0) and ``items`` (distinct ids as text, sorted).  A null text has no words; a null
     item text has no windows.  Repeated rows give repeated results.  A benchmark larger
-    than ``most_bytes`` is searched in blocks, one pass each.
+    than ``most_bytes`` is searched in blocks, one pass each, with the same result.
     """
-    fields = "n_words long, spans array<struct<first_word: long, last_word: long>>, items array<string>"
-    found = docs.select(F.col(id_col), F.col(text_col))
-    out = StructType([*found.schema, *StructType.fromDDL(fields)])
-    for block in _blocks(benchmark, most_bytes, item_col, item_text_col):
-        found = found.mapInArrow(_search_block(docs, block, out), out)
-    return found.drop(text_col)
-
-
-def _search_block(docs: DataFrame, block: list[tuple[str, bytes]], out: StructType):
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark_windows(block))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(out)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            found = search_texts((t.as_py() for t in batch.column(1).cast(pa.large_binary())), shared.value)
-            spans, items = [f.spans for f in found], [f.items for f in found]
-            if batch.num_columns > 2:  # what earlier blocks found
-                spans = [merge_spans([(s["first_word"], s["last_word"]) for s in old] + new) for old, new in zip(batch.column(3).to_pylist(), spans)]
-                items = [new.union(old) for old, new in zip(batch.column(4).to_pylist(), items)]
-            spans = [[{"first_word": a, "last_word": b} for a, b in s] for s in spans]
-            columns = [[f.n_words for f in found], spans, [sorted(i) for i in items]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[2:]))], schema=schema)
-
-    return run
+    texts = docs.select(F.col(id_col), F.col(text_col).alias(f"text of {id_col}"))
+    return _search_all(texts, 1, _blocks(benchmark, most_bytes, item_col, item_text_col)).drop(f"text of {id_col}")
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -168,21 +183,21 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, most_bytes: int = 4_000_000, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """``docs`` with all their columns and every benchmark window cut out of the texts; other texts stay as they are."""
-    out, place = docs.schema, docs.columns.index(text_col)
-    for block in _blocks(benchmark, most_bytes, item_col, item_text_col):
-        shared = docs.sparkSession.sparkContext.broadcast(benchmark_windows(block))
+    """``docs`` with all their columns and every benchmark window cut out of the texts.
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            schema = to_arrow_schema(out)
-            for batch in batches:
-                texts = batch.column(place).cast(pa.large_binary())
-                found = search_texts((t.as_py() for t in texts), shared.value) if batch.num_rows else []
-                if any(f.spans for f in found):
-                    cut = [cut_words(t.as_py(), f.spans) if f.spans else t.as_py() for t, f in zip(texts, found)]
-                    column = pa.array(cut, pa.large_binary()).cast(pa.large_string()).cast(schema.field(place).type)
-                    batch = pa.RecordBatch.from_arrays([column if i == place else batch.column(i) for i in range(batch.num_columns)], schema=schema)
-                yield batch
-
-        docs = docs.mapInArrow(run, out)
-    return docs
+    Windows are judged on the whole text, not on what is left of it.  Texts without one,
+    null and empty texts stay as they are, and no row is dropped.
+    """
+    # Numbered columns cannot clash with those that the search adds.
+    rows = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    text = f"c{docs.columns.index(text_col)}"
+    found = _search_all(rows, docs.columns.index(text_col), _blocks(benchmark, most_bytes, item_col, item_text_col))
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        runs = ([(s["first_word"], s["last_word"]) for s in of_text] for of_text in spans.to_pylist())
+        return pa.array([cut_words(t.as_py(), r) for t, r in zip(texts.cast(pa.large_binary()), runs)], pa.large_binary()).cast(pa.large_string()).cast(texts.type)
+
+    hit = F.size("spans") > 0
+    left = F.when(hit, cut(F.when(hit, F.col(text)).otherwise(""), F.when(hit, F.col("spans")).otherwise(F.array()))).otherwise(F.col(text))
+    return found.withColumn(text, left).select(rows.columns).toDF(*docs.columns)

@@ -115,10 +115,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     0.  Letters the model has never seen leave all languages equal; the first one
     in alphabetical order is returned then.  Repeated rows give repeated results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values, as executors need not have this package to read them.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.entries, model.scores))
 
     def start():
-        m = shared.value
+        m = LanguageModel(*shared.value)
         rows: dict[str, int] = {}
         table = np.zeros((CACHED_WORDS + 1, len(m.languages)))
 

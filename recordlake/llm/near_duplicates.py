@@ -30,8 +30,10 @@ BANDS, ROWS = 15, 4
 #: Document frequencies are counted by word hash; words that share a bucket add up.
 FREQUENCY_BUCKETS = 1 << 20
 CACHED_WORDS = 300_000
-#: Texts whose shingles are counted to tell rare ones; any order of shingles gives the same pairs.
-COUNTED_TEXTS = 5_000
+#: Passes that compare texts with leaders only; what they leave apart is searched exactly.
+LEADER_PASSES = 3
+#: Tasks over which the comparisons with one text are spread.
+PARTS = 32
 #: Share by which bounds on a similarity are loosened against rounding.
 ROUNDING = 1e-3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -175,8 +177,11 @@ def text_bands(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", tex
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts (``id``, ``text``) are as similar as asked for."""
+    # A third of all texts can be compared with one b, so b goes out in several copies.
+    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(PARTS)))
+    others = pairs.select("b", "part").distinct().join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
+    both = both.join(others, ["b", "part"]).select("a", "b", "text_a", "text_b")
     shared = texts.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,10 +205,9 @@ def possible_pairs(texts: DataFrame, weights: np.ndarray, similarity: float) ->
     from there on.  So only shingles with enough weight behind them are looked up, and
     texts that have a frequent passage in common do not meet for it alone.
     """
-    n, least = texts.count(), similarity * (1 - ROUNDING)
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(n // COUNTED_TEXTS + 1)) == 0)
+    least = similarity * (1 - ROUNDING)
     shared = texts.sparkSession.sparkContext.broadcast(weights)
-    frequencies = texts.sparkSession.sparkContext.broadcast(count_documents(sample, parts=lambda words: weighted_shingles(words, shared.value)[0])[0])
+    frequencies = texts.sparkSession.sparkContext.broadcast(count_documents(texts, parts=lambda words: weighted_shingles(words, shared.value)[0])[0])
     out = StructType([StructField("a", texts.schema["id"].dataType), StructField("component", texts.schema["id"].dataType), *StructType.fromDDL("shingle long, rest double, total double")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,17 +233,22 @@ def possible_pairs(texts: DataFrame, weights: np.ndarray, similarity: float) ->
     return pairs.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold texts of several components."""
+    apart = members.groupBy("band", "bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return members.join(apart.select("band", "bucket"), ["band", "bucket"])
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of near-copies of every text: ``class_id``, the least id in it.
 
     Texts with the same words are copies, and one of each set of copies is compared.  In
-    every bucket of a band all members are compared with its leader: the one that meets
+    every bucket of a band the members are compared with its leader: the one that meets
     most texts in all its buckets, as the original of a large group does.  A first pass
     compares each text with the strongest of its leaders only, which joins large groups
-    cheaply; later ones compare members of different classes only.  Buckets whose
-    members are then still apart get a new leader, until a round joins no more texts.
-    Last, all texts in buckets that still hold several classes are compared with each
-    other, but for pairs that cannot be similar enough (see :func:`possible_pairs`).
+    cheaply.  Two more passes compare members of different classes only, each with new
+    leaders.  Last, all texts in buckets that still hold several classes are compared with
+    each other, but for pairs that cannot be similar enough (see :func:`possible_pairs`).
 
     Texts without words, null ones included, are a class of their own each.  Rows that
     share an id share a class; a null id has no class of its own.
@@ -255,30 +264,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     texts = docs.where(may_be_among(reach.select("a"), F.col(id_col))).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.where("text is not null").join(reach, F.col("id") == F.col("a"), "leftsemi").checkpoint()
     waiting = members.drop("size").join(reach, "a").withColumn("component", F.col("a"))
-    links, components, first_pass = None, None, True
-    while True:
+    links = components = None
+    for number in range(LEADER_PASSES):
         order = F.struct("reach", F.xxhash64("a"), "a")
         leaders = waiting.groupBy("band", "bucket").agg(F.max(F.struct(order.alias("rank"), "component")).alias("leader"))
         led = waiting.join(leaders, ["band", "bucket"])
         pairs = led.where("component <> leader.component").select("a", F.col("leader.rank").alias("rank"))
-        if first_pass:
+        if number == 0:
             pairs = pairs.groupBy("a").agg(F.max("rank").alias("rank"))
         found = similar_pairs(pairs.select("a", F.col("rank.a").alias("b")).distinct(), texts, weights, similarity).checkpoint()
-        if found.isEmpty():
-            if first_pass:
-                first_pass = False
-                continue
-            waiting = led.where("a <> leader.rank.a").select("band", "bucket", "a", "component")
-            break
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links)
-        waiting = (led if first_pass else led.where("a <> leader.rank.a")).select("band", "bucket", "a", "reach").join(components, "a", "left")
-        waiting = waiting.withColumn("component", F.coalesce("component", "a"))
-        apart = waiting.groupBy("band", "bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        waiting, first_pass = waiting.join(apart.select("band", "bucket"), ["band", "bucket"]).checkpoint(), False
-    apart = waiting.groupBy("band", "bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    left = waiting.join(apart, ["band", "bucket"]).select(F.col("a").alias("id"), "component").distinct()
-    left = texts.join(left, "id").checkpoint()
+        # The first pass has not compared all members with their leaders, so these stay.
+        waiting = (led if number == 0 else led.where("a <> leader.rank.a")).select("band", "bucket", "a", "reach", "component")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            components = connected_components(links)
+            waiting = waiting.drop("component").join(components, "a", "left").withColumn("component", F.coalesce("component", "a"))
+        waiting = _mixed_buckets(waiting).checkpoint()
+    left = texts.join(waiting.select(F.col("a").alias("id"), "component").distinct(), "id").checkpoint()
     found = similar_pairs(possible_pairs(left, weights, similarity), left, weights, similarity).checkpoint()
     if not found.isEmpty():
         components = connected_components(found if links is None else links.unionByName(found))

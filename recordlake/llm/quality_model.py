@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from recordlake.llm.quality_rules import TextFacts
 from recordlake.llm.texts import words_of
+from recordlake.session import ensure_checkpoint_dir
 
 WORD_BUCKETS = 1 << 18
 #: Counts per word that describe a text, each sorted into steps of these limits.
 FACTS = ("n_symbols", "n_dup_lines", "n_repeat_words", "n_capital_words", "n_unlettered", "word_chars")
 LIMITS = np.array([0.002, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.8, 1.2, 3, 4, 5, 6, 8, 12])
+#: Sites whose shares are sent to every task.
+SENT_SITES = 50_000
 N_FEATURES = WORD_BUCKETS + (len(FACTS) + 1) * (len(LIMITS) + 1)
 
 
@@ -94,11 +97,13 @@ def train_quality_model(labelled: DataFrame, most_rows: int = 12_000, text_col:
 
 def text_quality(model: QualityModel, docs: DataFrame, text_col: str = "text") -> Column:
     """Chance that each text is good, judged by the text alone; a null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values, as executors need not have this package to read them.
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.intercept))
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.probability(t.as_py()) for t in texts.cast(pa.large_binary())], pa.float64())
+        own = QualityModel(*shared.value)
+        return pa.array([own.probability(t.as_py()) for t in texts.cast(pa.large_binary())], pa.float64())
 
     return probability(F.coalesce(F.col(text_col), F.lit("")))
 
@@ -124,9 +129,10 @@ def site_shares(scored: DataFrame) -> tuple[DataFrame, float]:
     """Posterior share of good texts by ``host`` and ``path``, and the share of the whole table.
 
     ``scored`` has a row for each text with ``host``, ``path`` and its probability ``p``.  A
-    null host or path is a site of its own.
+    null host or path is a site of its own.  ``scored`` is read once.
     """
-    paths = scored.groupBy("host", "path").agg(F.sum("p").alias("s"), F.count("*").alias("n"))
+    ensure_checkpoint_dir(scored.sparkSession)
+    paths = scored.groupBy("host", "path").agg(F.sum("p").alias("s"), F.count("*").alias("n")).checkpoint()
     total = paths.agg(F.sum("s"), F.sum("n")).first()
     overall = min(max(total[0] / total[1], 1e-4), 1 - 1e-4) if total[1] else 0.5
     hosts = paths.groupBy("host").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
@@ -134,16 +140,25 @@ def site_shares(scored: DataFrame) -> tuple[DataFrame, float]:
     hosts = hosts.select(F.col("host").alias("of_host"), ((F.col("s") + m * overall) / (F.col("n") + m)).alias("host_share"))
     paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).drop("of_host")
     m = _strength(paths, F.col("host_share"))
-    return paths.select("host", "path", "host_share", ((F.col("s") + m * F.col("host_share")) / (F.col("n") + m)).alias("path_share")), overall
+    return paths.select("host", "path", "n", "host_share", ((F.col("s") + m * F.col("host_share")) / (F.col("n") + m)).alias("path_share")), overall
 
 
 def with_posterior(scored: DataFrame, sites: DataFrame, overall: float) -> DataFrame:
-    """``scored`` with the shares of its site and the ``posterior`` chance that each text is good."""
-    keys = sites.select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), "host_share", "path_share")
-    at_site = scored.join(keys, F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path"))).drop("of_host", "of_path")
+    """``scored`` with the shares of its site and the ``posterior`` chance that each text is good.
+
+    The ``SENT_SITES`` sites with most texts go to every task, so their texts stay where
+    they are; only texts of further sites are shuffled.
+    """
+    keys = sites.select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), "n", "host_share", "path_share")
+    keys = keys.orderBy(F.desc("n"), "of_host", "of_path").drop("n")
+    same_site = F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path"))
+    frequent = F.broadcast(keys.limit(SENT_SITES))
+    at_site = scored.join(frequent, same_site)
+    if sites.count() > SENT_SITES:
+        at_site = at_site.unionByName(scored.join(frequent, same_site, "left_anti").join(keys.offset(SENT_SITES), same_site))
     odds = lambda p: F.log(F.greatest(p, F.lit(1e-9)) / F.greatest(1 - p, F.lit(1e-9)))
     logit = odds(F.col("p")) + odds(F.col("path_share")) - odds(F.lit(overall))
-    return at_site.withColumn("posterior", 1 / (1 + F.exp(-logit)))
+    return at_site.drop("of_host", "of_path").withColumn("posterior", 1 / (1 + F.exp(-logit)))
 
 
 def keep_good_texts(docs: DataFrame, model: QualityModel, host_col: str, path_col: str, text_col: str = "text", least: float = 0.5) -> DataFrame:
