@@ -31,7 +31,7 @@ BANDS, ROWS = 15, 4
 FREQUENCY_BUCKETS = 1 << 20
 CACHED_WORDS = 300_000
 #: Passes that compare texts with leaders only; what they leave apart is searched exactly.
-LEADER_PASSES = 3
+LEADER_PASSES = 2
 #: Tasks over which the comparisons with one text are spread.
 PARTS = 32
 #: Share by which bounds on a similarity are loosened against rounding.
@@ -246,7 +246,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     every bucket of a band the members are compared with its leader: the one that meets
     most texts in all its buckets, as the original of a large group does.  A first pass
     compares each text with the strongest of its leaders only, which joins large groups
-    cheaply.  Two more passes compare members of different classes only, each with new
+    cheaply.  A second one compares members of different classes only, with all their
     leaders.  Last, all texts in buckets that still hold several classes are compared with
     each other, but for pairs that cannot be similar enough (see :func:`possible_pairs`).
 
