@@ -45,13 +45,21 @@ def test_classification_keeps_bodies_out_of_shuffles(spark, sf001):
 
 
 def test_reports_on_hot_keys_aggregate_partially(spark, sf001):
-    for df in (q.key_fetch_history(spark, sf001), q.document_latest_status(spark, sf001),
-               q.response_dedup(spark, sf001), q.fetch_until_settled(spark, sf001)):
+    for df in (q.key_fetch_history(spark, sf001), q.document_latest_status(spark, sf001), q.response_dedup(spark, sf001)):
         text = plan_of(df)
         assert "Window" not in text
         assert "partial_" in text or "Partial" in text
 
 
+def test_rounds_read_replies_once_and_send_on_only_the_first_of_each_request(spark, sf001):
+    lines = plan_of(q.fetch_until_settled(spark, sf001)).splitlines()
+    assert sum("FileScan" in line for line in lines) == 1
+    window = next(i for i, line in enumerate(lines) if "- Window [" in line)
+    exchange = next(i for i, line in enumerate(lines) if i > window and "Exchange" in line)
+    # The limit stands below the shuffle too, so a request with many replies is never gathered.
+    assert "WindowGroupLimit" in lines[exchange + 1] and "row_number(), 3, Partial" in lines[exchange + 1]
+
+
 def test_top_n_ranks_only_the_kept_rows(spark, sf001):
     text = plan_of(q.top_companies_by_filings(spark, sf001))
     lines = [line for line in text.splitlines() if "Window" in line or "TakeOrderedAndProject" in line]
