@@ -71,10 +71,10 @@ def token_pieces(
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, schema, size = WordTokenizer(*shared.value), to_arrow_schema(out), 4 * capacity
+        words, schema, size = WordTokenizer(shared.value), to_arrow_schema(out), 4 * capacity
         for batch in batches:
             rows, made = [], []
-            for row, ids in enumerate(words.encode(batch.column(1).cast(pa.large_binary()).to_pylist())):
+            for row, ids in enumerate(words.encode(batch.column(1))):
                 for piece, at in enumerate(range(0, len(ids), size)):
                     part = ids[at : at + size]
                     rows.append(row)

@@ -111,7 +111,7 @@ def write_token_shards(
     out = StructType([*StructType.fromDDL(fields), StructField("doc_ids", ArrayType(docs.schema[id_col].dataType))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema, words, task, part = to_arrow_schema(out), WordTokenizer(*shared.value), TaskContext.get().partitionId(), 0
+        schema, words, task, part = to_arrow_schema(out), WordTokenizer(shared.value), TaskContext.get().partitionId(), 0
         keys, texts, n_ids = [], [], 0
 
         def shard() -> pa.RecordBatch:
@@ -121,7 +121,7 @@ def write_token_shards(
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
-            for key, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).cast(pa.large_binary()).to_pylist())):
+            for key, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
                 keys.append(key)
                 texts.append(ids)
                 n_ids += len(ids) // 4

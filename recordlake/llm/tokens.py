@@ -1,18 +1,22 @@
-"""Token ids of whole texts with a public tokenizer file, word by word.
+"""Token ids of whole texts with a public tokenizer file, distinct word by distinct word.
 
-The vocabulary splits texts at white space before anything else, so a text's ids are
-those of its white-space-separated words in order.  Words repeat far more often than
-texts do: each distinct word is encoded once in a worker and looked up afterwards.
+Words repeat far more often than texts do.  Where a vocabulary splits texts at white
+space before anything else, a text's ids are those of its words in order, so each
+portion of texts has its distinct words encoded once and looked up afterwards.  Nothing
+is kept from portion to portion: a worker's memory depends on the portion's size alone.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from itertools import groupby
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -20,9 +24,16 @@ VOCABULARY = "word_bpe_49k.json"
 #: Id that ends every document.
 END_ID = 1
 END_IDS = END_ID.to_bytes(4, "little")
-#: Words kept before a worker starts a new cache, and bytes of text whose words are encoded together.
-CACHED_WORDS = 1_000_000
-BYTES_AT_ONCE = 1_000_000
+#: Bytes of text whose distinct words are encoded together; a longer text is a portion of its own.
+BYTES_AT_ONCE = 16_000_000
+#: Pieces of words given to the tokenizer in one call.
+PIECES_AT_ONCE = 20_000
+#: How a vocabulary splits texts for its words to be encoded apart, and the mark of its last pieces.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+WORD_END = "</w>"
+#: Words of Latin letters, then ASCII punctuation: two pieces that are encoded apart.
+PLAIN_WORD = r"^(?P<letters>[a-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -31,65 +42,90 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """What a :class:`WordTokenizer` takes, sent to the workers.
+    """What a :class:`WordTokenizer` takes, sent to the workers."""
+    return spark.sparkContext.broadcast(tokenizer_json(path))
 
-    A Python worker keeps what it was sent from task to task, so its words stay known.
-    """
-    return spark.sparkContext.broadcast((tokenizer_json(path), {}))
+
+def _encodes_words_apart(vocabulary: str) -> bool:
+    """Whether a text's ids are those of its white-space-separated words, for any text."""
+    spec = json.loads(vocabulary)
+    normalizers = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+    splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    return (
+        normalizers == NORMALIZERS
+        and splits[0].get("pattern") == {"Regex": WORD_SPLIT}
+        and spec["model"].get("end_of_word_suffix") == WORD_END
+    )
+
+
+def _gather(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values`` numbered by ``rows``, one after the other, and where each ends."""
+    sizes = np.diff(ends, prepend=0)[rows]
+    new_ends = np.cumsum(sizes)
+    return values[np.repeat(ends[rows] - new_ends, sizes) + np.arange(sizes.sum())], new_ends
 
 
 class WordTokenizer:
-    """Encodes UTF-8 texts to little-endian unsigned 32-bit ids.
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
-    ``known`` holds the ids of words met before and is added to.
+    A vocabulary that does not encode words apart is given whole texts, which is slower.
     """
 
-    def __init__(self, vocabulary: str, known: dict[bytes, bytes] | None = None):
+    def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._zero = self._tokenizer.encode("0", add_special_tokens=False).ids
-        self._ids = {} if known is None else known
-
-    def _encode_words(self, words: list[bytes]) -> None:
-        """Encode ``words`` in one call, with a digit that none of them holds behind each.
-
-        The vocabulary makes every digit a token of its own, so it marks where a word ends.
-        """
-        if words:
-            text = b" 0 ".join([*words, b""]).decode("utf-8", "replace")
-            made = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            all_ids, ends = made.tobytes(), np.flatnonzero(made == self._zero[0]) * 4
-            self._ids.update(zip(words, map(all_ids.__getitem__, map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist()))))
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode ``words`` together; their ids are told apart by the word they belong to.
-
-        Capitals A-Z and a last comma or full stop after a letter never change the other
-        ids of a word, so words that differ in them only are encoded once.
-        """
-        ids, stems = self._ids, {}
-        for w in words:
-            stem = w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w
-            stems[w] = stem.lower() if stem.isascii() else stem
-        fresh = {s for s in (*stems.values(), b",", b".") if s not in ids}
-        self._encode_words([w for w in fresh if b"0" not in w])
-        for word in fresh:
-            if b"0" in word:
-                made = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-                ids[word] = np.array(made, "<u4").tobytes()
-        for word, stem in stems.items():
-            if word not in ids:
-                ids[word] = ids[stem] + ids[word[-1:]] if len(word) > len(stem) else ids[stem]
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        self._by_word = _encodes_words_apart(vocabulary)
+        if self._by_word:
+            self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+            self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``texts`` and where each text's end."""
+        whole = [t.decode("utf-8", "replace") for t in texts.cast(pa.large_binary()).to_pylist()]
+        ids = [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, "<u4"), *ids]), np.cumsum([len(i) for i in ids], dtype=np.int64)
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_encode_whole`, in few calls, for texts that the vocabulary does not split."""
+        made = [np.zeros(0, "<u4")]
+        for first in range(0, len(pieces), PIECES_AT_ONCE):
+            joined = " ".join(pieces.slice(first, PIECES_AT_ONCE).to_pylist())
+            made.append(np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4"))
+        ids = np.concatenate(made)
+        return ids, np.flatnonzero(self._ends_word[ids]) + 1
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_encode_whole`, for distinct words: each run of letters or marks is encoded once."""
+        parts = pc.extract_regex(pc.ascii_lower(words), PLAIN_WORD)
+        plain = parts.is_valid()
+        pieces = pa.concat_arrays([parts.filter(plain).field(name) for name in ("letters", "marks")]).dictionary_encode()
+        # Words without marks have an empty second piece, which has no ids.
+        texts, codes = pieces.dictionary, pieces.indices.to_numpy()
+        filled = pc.not_equal(texts, "")
+        sizes = np.zeros(len(texts), np.int64)
+        ids, ends = self._encode_pieces(texts.filter(filled))
+        sizes[filled.to_numpy(zero_copy_only=False)] = np.diff(ends, prepend=0)
+        plain_ids, plain_ends = _gather(ids, np.cumsum(sizes), codes.reshape(2, -1).T.ravel())
+        other_ids, other_ends = self._encode_whole(words.filter(pc.invert(plain)))
+        order = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
+        return _gather(np.concatenate([plain_ids, other_ids]), np.concatenate([plain_ends[1::2], other_ends + len(plain_ids)]), order)
+
+    def _encode_portion(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._by_word:
+            return self._encode_whole(texts)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids, ends = _gather(*self._encode_words(words.dictionary), words.indices.to_numpy())
+        n_words = np.cumsum(pc.list_value_length(split).to_numpy())
+        return ids, np.concatenate(([0], ends))[n_words]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text and the end id, four bytes each; a null text has the end id alone."""
-        ends = np.cumsum([len(t or b"") for t in texts]) // BYTES_AT_ONCE
-        for _, some in groupby(range(len(texts)), key=ends.__getitem__):
-            split = [(texts[i] or b"").split() for i in some]
-            known = self._ids
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            self._learn({w for words in split for w in words if w not in known})
-            for words in split:
-                yield b"".join(map(known.__getitem__, words)) + END_IDS
+        texts = texts.cast(pa.large_string()).fill_null("")
+        portions = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_AT_ONCE
+        for _, rows in groupby(range(len(texts)), key=portions.__getitem__):
+            rows = list(rows)
+            ids, ends = self._encode_portion(texts.slice(rows[0], len(rows)))
+            for first, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+                yield ids[first:end].tobytes() + END_IDS

@@ -1,17 +1,20 @@
 """The text operators against brute-force versions, round trips and held-out accuracy, on made-up texts."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from recordlake.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repair, repeated_text, url_filter
+from recordlake.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repair, repeated_text, tokens, url_filter
 from recordlake.llm.fm_index import FMIndex
 from recordlake.llm.suffix_sort import repeated_windows, sort_suffixes
 from recordlake.llm.tokens import WordTokenizer, tokenizer_json
@@ -173,9 +176,26 @@ def test_token_shards_round_trip(spark, scratch_dir):
 
 def test_words_are_encoded_as_in_whole_texts():
     texts = ["a0b 10 0 00, x0. ,0 1,000.50", "e\u0301 0\u0301 \u0660 \u00bd", "Yes, YES. yes,, 0", " 0 ", None, "x\x1cy\x85z"]
-    words = WordTokenizer(tokenizer_json(), known := {})
-    assert list(words.encode([t and t.encode() for t in texts])) == whole_text_ids(texts)
-    assert list(WordTokenizer(tokenizer_json(), known).encode([b"0 yes, 10"])) == whole_text_ids(["0 yes, 10"])
+    texts += ["J\u030cA j\u030ca \u00c9T\u00c9 \u00e9t\u00e9!! \u0130 \u039f\u03a3", "it's IT'S a.b <|ENDOFTEXT|> x<|endoftext|>", "a\u00a0b \u4e16\u754c \x00 ''", ""]
+    assert list(WordTokenizer(tokenizer_json()).encode(pa.array(texts))) == whole_text_ids(texts)
+    assert list(WordTokenizer(tokenizer_json()).encode(pa.array(texts).slice(3, 4))) == whole_text_ids(texts[3:7])
+    assert list(WordTokenizer(tokenizer_json()).encode(pa.array([], pa.string()))) == []
+
+
+def test_portions_do_not_change_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 20)
+    monkeypatch.setattr(tokens, "PIECES_AT_ONCE", 2)
+    texts = ["one two, three four five!", None, "", "two one", "six " * 40, "one"]
+    assert list(WordTokenizer(tokenizer_json()).encode(pa.array(texts))) == whole_text_ids(texts)
+
+
+def test_vocabularies_that_do_not_split_at_spaces_get_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
+    tokenizer, texts = Tokenizer.from_file(str(path)), ["Two  words", "", "\n a b"]
+    whole = [np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for t in texts]
+    assert list(WordTokenizer(tokenizer_json(path)).encode(pa.array(texts))) == whole
 
 
 def test_one_document_is_decoded_alone():
