@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from recordlake.llm.tokens import WordTokenizer, share_vocabulary
+from recordlake.llm.tokens import share_vocabulary, worker_tokenizer
 from recordlake.session import ensure_checkpoint_dir
 
 
@@ -71,7 +71,7 @@ def token_pieces(
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, schema, size = WordTokenizer(shared.value), to_arrow_schema(out), 4 * capacity
+        words, schema, size = worker_tokenizer(shared), to_arrow_schema(out), 4 * capacity
         for batch in batches:
             rows, made = [], []
             for row, ids in enumerate(words.encode(batch.column(1))):

@@ -6,7 +6,7 @@ for, so one document can be decoded without the rest.  Pairs never cross documen
 
 Shards are rows of a Parquet table:
 
-* ``shard`` numbers them in document order; ``first_id`` counts all ids before the shard;
+* ``task`` and ``part`` number them in document order; ``n_ids`` counts their ids;
 * ``doc_ids`` and ``symbol_ends`` give the documents and where their symbols end;
 * ``symbols``, ``pairs`` and ``lengths`` hold little-endian unsigned 32-bit integers:
   the compressed sequence, two symbols per rule, and each rule's expansion length.
@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from recordlake.llm.tokens import WordTokenizer, share_vocabulary
+from recordlake.llm.tokens import share_vocabulary, worker_tokenizer
+
+#: Bits of the hashes by which pairs are looked up.
+HASH_BITS = 21
 
 
 @dataclass
@@ -42,6 +45,10 @@ class Grammar:
     first_rule: int
 
 
+def _hashes(pairs: np.ndarray) -> np.ndarray:
+    return pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 6, least_count: int = 16, rules_per_round: int = 8192) -> Grammar:
     """Replace frequent pairs in ``ids``; ``ends`` are the document ends.
 
@@ -67,15 +74,20 @@ def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 6, least_count: in
             break
         if len(found) > rules_per_round:
             found = np.sort(found[np.argsort(-counts, kind="stable")[:rules_per_round]])
-        at = np.searchsorted(found, keys)
+        # Few other pairs share a hash with a chosen one, so most are ruled out without a search.
+        chosen = np.zeros(1 << HASH_BITS, bool)
+        chosen[_hashes(found)] = True
+        places = np.flatnonzero(chosen[_hashes(keys)])
+        at = np.searchsorted(found, keys[places])
         at[at == len(found)] = 0
-        hits = np.flatnonzero(found[at] == keys)
+        is_hit = found[at] == keys[places]
+        hits, rules = places[is_hit], at[is_hit]
         # Of neighbouring hits, which share a symbol, the first, third, ... are replaced.
         run_start = np.concatenate(([True], np.diff(hits) != 1))
         in_run = np.arange(len(hits)) - np.maximum.accumulate(np.where(run_start, np.arange(len(hits)), 0))
-        hits = hits[in_run % 2 == 0]
+        hits, rules = hits[in_run % 2 == 0], rules[in_run % 2 == 0]
         new = np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        symbols[hits] = (first_rule + len(pairs) + at[hits]).astype(np.uint32)
+        symbols[hits] = (first_rule + len(pairs) + rules).astype(np.uint32)
         stay = np.ones(len(symbols), bool)
         stay[hits + 1] = False
         ends = ends - np.searchsorted(hits + 1, ends)
@@ -111,7 +123,7 @@ def write_token_shards(
     out = StructType([*StructType.fromDDL(fields), StructField("doc_ids", ArrayType(docs.schema[id_col].dataType))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema, words, task, part = to_arrow_schema(out), WordTokenizer(shared.value), TaskContext.get().partitionId(), 0
+        schema, words, task, part = to_arrow_schema(out), worker_tokenizer(shared), TaskContext.get().partitionId(), 0
         keys, texts, n_ids = [], [], 0
 
         def shard() -> pa.RecordBatch:
@@ -139,32 +151,40 @@ def write_token_shards(
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The shard table with ``first_id``: the number of ids in all earlier shards."""
-    shards = spark.read.parquet(path)
+    """The shard table at ``path``."""
+    return spark.read.parquet(path)
+
+
+def shard_starts(shards: DataFrame) -> DataFrame:
+    """``first_id`` of each shard: the number of ids in all earlier shards."""
     before = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = shards.select("task", "part", "n_ids").withColumn("first_id", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
-    return shards.join(offsets.drop("n_ids"), ["task", "part"])
+    return shards.select("task", "part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first_id"))
 
 
 def decode_documents(shards: DataFrame, with_ids: bool = False) -> DataFrame:
-    """Every document of the shards: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if asked for, ``ids``."""
-    fields = "start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids
+    """Every document of the shards: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if asked for, ``ids``.
+
+    Shards are decoded where they are read; only the documents' rows meet the shards' starts.
+    """
+    fields = "task int, part int, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids
     out = StructType([StructField("doc_id", shards.schema["doc_ids"].dataType.elementType), *StructType.fromDDL(fields)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(out)
         for batch in batches:
             for row in range(batch.num_rows):
-                first_id, first_rule, *parts = (batch.column(i)[row] for i in range(batch.num_columns))
-                ends, symbols, pairs, lengths = (np.frombuffer(p.as_py(), "<u4") for p in parts[:4])
+                task, part, first_rule, *parts = (batch.column(i)[row] for i in range(batch.num_columns))
+                ends, symbols, pairs, lengths = (np.frombuffer(p.as_buffer(), "<u4") for p in parts[:4])
                 first_rule = first_rule.as_py()
                 ids = expand(symbols, pairs.reshape(-1, 2), lengths, first_rule)
                 size = np.where(symbols < first_rule, 1, lengths[np.maximum(symbols, first_rule) - first_rule] if len(lengths) else 1)
                 stops = np.cumsum(size, dtype=np.int64)[ends.astype(np.int64) - 1]
                 starts = np.concatenate(([0], stops[:-1]))
                 texts = [ids[a:b].tobytes() for a, b in zip(starts, stops)]
-                columns = [parts[4].values, first_id.as_py() + starts, stops - starts, [zlib.crc32(t) for t in texts], *[texts] * with_ids]
+                shard = [pa.repeat(task, len(ends)), pa.repeat(part, len(ends))]
+                columns = [parts[4].values, *shard, starts, stops - starts, [zlib.crc32(t) for t in texts], *[texts] * with_ids]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) if not isinstance(c, pa.Array) else c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    columns = ["first_id", "first_rule", "symbol_ends", "symbols", "pairs", "lengths", "doc_ids"]
-    return shards.select(*columns).mapInArrow(run, out)
+    columns = ["task", "part", "first_rule", "symbol_ends", "symbols", "pairs", "lengths", "doc_ids"]
+    decoded = shards.select(*columns).mapInArrow(run, out).join(shard_starts(shards), ["task", "part"])
+    return decoded.withColumn("start", F.col("start") + F.col("first_id")).drop("task", "part", "first_id")

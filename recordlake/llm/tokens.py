@@ -2,8 +2,8 @@
 
 Words repeat far more often than texts do.  Where a vocabulary splits texts at white
 space before anything else, a text's ids are those of its words in order, so each
-portion of texts has its distinct words encoded once and looked up afterwards.  Nothing
-is kept from portion to portion: a worker's memory depends on the portion's size alone.
+portion of texts has its distinct words encoded once and looked up afterwards.  A worker
+keeps a limited number of their pieces, in flat arrays, for its next portions and tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ END_IDS = END_ID.to_bytes(4, "little")
 BYTES_AT_ONCE = 16_000_000
 #: Pieces of words given to the tokenizer in one call.
 PIECES_AT_ONCE = 20_000
+#: Pieces that a worker keeps, about 50 bytes each; beyond them it keeps those of the last portion.
+KEPT_PIECES = 1_000_000
 #: How a vocabulary splits texts for its words to be encoded apart, and the mark of its last pieces.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
@@ -42,8 +44,16 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """What a :class:`WordTokenizer` takes, sent to the workers."""
-    return spark.sparkContext.broadcast(tokenizer_json(path))
+    """The tokenizer file for :func:`worker_tokenizer`."""
+    return spark.sparkContext.broadcast((tokenizer_json(path), []))
+
+
+def worker_tokenizer(shared: Broadcast) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps what it was sent from task to task."""
+    vocabulary, made = shared.value
+    if not made:
+        made.append(WordTokenizer(vocabulary))
+    return made[0]
 
 
 def _encodes_words_apart(vocabulary: str) -> bool:
@@ -76,6 +86,7 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._by_word = _encodes_words_apart(vocabulary)
+        self._known = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
         if self._by_word:
             self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
             self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
@@ -87,7 +98,19 @@ class WordTokenizer:
         return np.concatenate([np.zeros(0, "<u4"), *ids]), np.cumsum([len(i) for i in ids], dtype=np.int64)
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """As :meth:`_encode_whole`, in few calls, for texts that the vocabulary does not split."""
+        """As :meth:`_encode_whole`, for distinct texts that the vocabulary does not split."""
+        texts, ids, ends = self._known
+        rows = pc.index_in(pieces, value_set=texts).fill_null(-1).to_numpy().astype(np.int64)
+        fresh = pieces.filter(pa.array(rows < 0))
+        rows[rows < 0] = len(texts) + np.arange(len(fresh))
+        fresh_ids, fresh_ends = self._encode_joined(fresh)
+        texts, ids, ends = pa.concat_arrays([texts, fresh]), np.concatenate([ids, fresh_ids]), np.concatenate([ends, fresh_ends + len(ids)])
+        made = _gather(ids, ends, rows)
+        self._known = (texts, ids, ends) if len(texts) <= KEPT_PIECES else (pieces, *made)
+        return made
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode ``pieces`` in few calls; their ids are told apart by the mark of a word's end."""
         made = [np.zeros(0, "<u4")]
         for first in range(0, len(pieces), PIECES_AT_ONCE):
             joined = " ".join(pieces.slice(first, PIECES_AT_ONCE).to_pylist())

@@ -185,6 +185,7 @@ def test_words_are_encoded_as_in_whole_texts():
 def test_portions_do_not_change_ids(monkeypatch):
     monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 20)
     monkeypatch.setattr(tokens, "PIECES_AT_ONCE", 2)
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 6)
     texts = ["one two, three four five!", None, "", "two one", "six " * 40, "one"]
     assert list(WordTokenizer(tokenizer_json()).encode(pa.array(texts))) == whole_text_ids(texts)
 
