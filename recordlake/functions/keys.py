@@ -42,6 +42,11 @@ def _decimal_digits() -> tuple[str, str]:
     return "".join(digits), "".join(str(int(c)) for c in digits)
 
 
+def as_ascii_digits(digits: Column) -> Column:
+    """Decimal digits of any script written as 0-9."""
+    return F.when(digits.rlike("[^0-9]"), F.translate(digits, *_decimal_digits())).otherwise(digits)
+
+
 def company_key(c: Column, width: int = KEY_WIDTH) -> Column:
     """The company that a text names: its digits as ASCII, left-padded with '0' to ``width``.
 
@@ -51,6 +56,6 @@ def company_key(c: Column, width: int = KEY_WIDTH) -> Column:
     text = strip_unicode(c)
     whole = F.floor(text.try_cast("decimal(38,18)")).cast("string")
     digits = F.when(text.rlike(_WRITTEN_AS_NUMBER), whole).otherwise(key_digits(text))
-    ascii_only = F.when(digits.rlike("[^0-9]"), F.translate(digits, *_decimal_digits())).otherwise(digits)
+    ascii_only = as_ascii_digits(digits)
     names_one = ascii_only.rlike("[1-9]") & (F.length(ascii_only) <= width)
     return F.when(names_one, F.lpad(ascii_only, width, "0"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.casts import parse_instant
 from recordlake.functions.keys import company_key
-from recordlake.functions.text import normalize_label, normalize_name
+from recordlake.functions.text import ascii_digits, normalize_label, normalize_name
 from recordlake.operators.documents import numbered_documents
 
 SOURCES = ("lines", "filings", "served")
@@ -54,3 +54,28 @@ def credit_position(silver: DataFrame) -> DataFrame:
     return rows.groupBy("_doc").agg(latest).groupBy("r.company_key", "r.situacao").agg(
         F.count("*").alias("n_documents"), F.count("r.credit").alias("n_valued"), F.sum("r.credit").alias("total_credit")
     )
+
+
+def fill_companies(serving: DataFrame, silver: DataFrame) -> DataFrame:
+    """Serving rows with a missing ``cnpj`` filled in where the other rows leave no doubt.
+
+    All rows of the same document are asked first, those of the same company name only if
+    none of them names a company.  Several companies leave the key missing.  Every other
+    row passes unchanged.
+    """
+    document = F.nullif(ascii_digits(F.col("numero_perdcomp")), F.lit(""))
+    name = lambda c: F.nullif(normalize_name(F.col(c)), F.lit(""))
+    written = serving.select("numero_perdcomp", F.col("cnpj").cast("string").alias("raw_key"), F.col("razao_social").alias("raw_name"))
+    written = written.unionByName(silver.select("numero_perdcomp", F.col("contribuinte_ni").alias("raw_key"), F.col("contribuinte_nome").alias("raw_name")))
+    evidence = written.distinct().select(document.alias("_document"), name("raw_name").alias("_name"), company_key(F.col("raw_key")).alias("company"))
+
+    def companies_by(column: str) -> DataFrame:
+        known = evidence.where(F.col(column).isNotNull() & F.col("company").isNotNull())
+        return known.groupBy(column).agg(F.min("company").alias(f"{column}_least"), F.max("company").alias(f"{column}_greatest"))
+
+    missing = serving.where("cnpj is null").select("*", document.alias("_document"), name("razao_social").alias("_name"))
+    asked = missing.join(companies_by("_document"), "_document", "left").join(companies_by("_name"), "_name", "left")
+    only = lambda column: F.when(F.col(f"{column}_least") == F.col(f"{column}_greatest"), F.col(f"{column}_least"))
+    company = F.when(F.col("_document_least").isNull(), only("_name")).otherwise(only("_document"))
+    filled = asked.withColumn("cnpj", company.cast("long")).select(serving.columns)
+    return serving.where("cnpj is not null").unionByName(filled)

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from recordlake.functions.json_values import signature_leaves
 from recordlake.functions.keys import normalize_key
 from recordlake.functions.text import code_points, utf8_bytes
-from recordlake.operators import audit, companies, decisions, documents, keylists, records, replies, runs, serving, sketches
+from recordlake.operators import audit, companies, decisions, documents, key_repairs, keylists, records, replies, runs, serving, sketches, vanished
 from recordlake.operators.curate import GOLD_COLUMNS, GOLD_SCHEMA, curate, in_lookback
+from recordlake.operators.delivery import filings_by_list
 from recordlake.plans import jobs
 from recordlake.plans.layers import export_delimited, read_delimited, write_snapshot
 from recordlake.session import as_date, ensure_checkpoint_dir, new_run_dir
@@ -211,6 +212,19 @@ def decision_time(spark: SparkSession, tables_dir: str, snapshot: date | str = L
     return decisions.decision_times(_t(spark, tables_dir, FILING_RECORDS), as_date(snapshot))
 
 
+def pending_credit_by_month(spark: SparkSession, tables_dir: str, last_day: date | str = LAST_DAY) -> DataFrame:
+    """Per credit type and month: filings filed, decided and pending at its end, and the credit they claim."""
+    return decisions.pending_by_month(_t(spark, tables_dir, FILING_RECORDS), as_date(last_day))
+
+
+def list_delivery(spark: SparkSession, tables_dir: str, run_date: date | str = CURATION_DATE) -> DataFrame:
+    """Current filings of the companies on each key list, written as one folder per list."""
+    rows = filings_by_list(_t(spark, tables_dir, KEY_LINES), _t(spark, tables_dir, FILING_RECORDS), as_date(run_date))
+    path = f"{new_run_dir(spark, 'list_delivery')}/deliveries"
+    write_snapshot(rows, path, partition_by=("provedor",))
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def approx_distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company: serving rows and a sketch estimate of its distinct documents."""
     return sketches.approx_documents_per_company(_t(spark, tables_dir, SERVING_FILINGS))
@@ -342,6 +356,23 @@ def coverage_gaps(spark: SparkSession, tables_dir: str, last_day: date | str = L
     return runs.coverage_gaps(listed, _t(spark, tables_dir, API_RESPONSES), HISTORY_START, as_date(last_day))
 
 
+def vanished_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings that later replies for their filing day no longer hold: since when, and how many replies."""
+    stored = _t(spark, tables_dir, API_RESPONSES)
+    path = f"{new_run_dir(spark, 'vanished_filings')}/sightings"
+    bronze, decoded = jobs.bronze_from_replies(stored, keep=("response_id", "key", "requested_at"))
+    try:
+        write_snapshot(vanished.last_sightings(bronze), path)
+    finally:
+        decoded.unpersist()
+    return vanished.vanished_filings(spark.read.parquet(path), vanished.complete_replies(stored))
+
+
+def suggest_key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed keys that match no known company, with the known keys one digit away."""
+    return key_repairs.suggest_key_repairs(*(_t(spark, tables_dir, name) for name in (KEY_LINES, FILING_RECORDS, SERVING_FILINGS)))
+
+
 def key_fetch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key as sent: requests, data replies, request span, latest outcome, last data run date."""
     return runs.key_fetch_history(_t(spark, tables_dir, API_RESPONSES), _t(spark, tables_dir, FETCH_RUNS))
