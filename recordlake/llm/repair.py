@@ -32,6 +32,8 @@ from recordlake.llm.tokens import share_vocabulary, worker_tokenizer
 
 #: Bits of the hashes by which pairs are looked up.
 HASH_BITS = 21
+#: Bytes of text encoded together; a worker also holds a shard and the arrays that compress it.
+BYTES_AT_ONCE = 4_000_000
 
 
 @dataclass
@@ -111,7 +113,7 @@ def expand(symbols: np.ndarray, pairs: np.ndarray, lengths: np.ndarray, first_ru
 
 
 def write_token_shards(
-    docs: DataFrame, path: str, vocabulary: str | None = None, ids_per_shard: int = 2_000_000, rows_per_task: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, path: str, vocabulary: str | None = None, ids_per_shard: int = 1_000_000, rows_per_task: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
     """Encode every whole text, append the end id, and write compressed shards in ascending id order.
 
@@ -133,7 +135,7 @@ def write_token_shards(
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
-            for key, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
+            for key, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1), BYTES_AT_ONCE)):
                 keys.append(key)
                 texts.append(ids)
                 n_ids += len(ids) // 4

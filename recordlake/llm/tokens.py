@@ -143,10 +143,10 @@ class WordTokenizer:
         n_words = np.cumsum(pc.list_value_length(split).to_numpy())
         return ids, np.concatenate(([0], ends))[n_words]
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array, bytes_at_once: int = BYTES_AT_ONCE) -> Iterator[bytes]:
         """Ids of each text and the end id, four bytes each; a null text has the end id alone."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        portions = np.cumsum(pc.binary_length(texts).to_numpy()) // BYTES_AT_ONCE
+        portions = np.cumsum(pc.binary_length(texts).to_numpy()) // bytes_at_once
         for _, rows in groupby(range(len(texts)), key=portions.__getitem__):
             rows = list(rows)
             ids, ends = self._encode_portion(texts.slice(rows[0], len(rows)))

@@ -25,15 +25,20 @@ DEFAULT_RULES = (
     ("block", "net/fr/"),
 )
 
+#: Invented brand names, which say nothing by themselves.
+BRANDS = [start + end for start in ("balo", "veri", "kuma", "sone", "fida") for end in ("x", "rt", "ndo", "lly")]
 #: Invented sites of the default training table by verdict, and sections for each; every site
 #: also has the neutral sections, so that the site's name alone can tell.
 TRAINING_SITES = {
     "allow": (
-        ["city-library", "open-encyclopedia", "garden-notes", "school-history", "science-weekly", "river-news", "theatre-notes", "mountain-weather", "history-of-art", "tionsh", "therha"],
+        ["city-library", "open-encyclopedia", "garden-notes", "school-history", "science-weekly", "river-news", "theatre-notes", "mountain-weather", "history-of-art", *BRANDS],
         ["articles/2041", "docs/guide", "blog/2024/05/bread"],
     ),
     "block": (
-        ["casino-bonus", "best-casino", "cheap-pills-shop", "discount-pills", "adult-cams", "free-bets-now", "sports-bets", "ads-tracker", "spam-links-farm", "win-jackpot", "crack-serials"],
+        [
+            "casino-bonus", "best-casino", "online-slots", "poker-jackpot", "sports-bets", "lucky-bets", "discount-pills", "pills-without-prescription",
+            "adult-cams", "hot-adult-chat", "popup-ads", "ads-exchange", "spam-links", "bulk-spam-mailer", "crack-serials", "free-followers",
+        ],
         ["slots/spin-and-win", "buy-cheap-pills-now", "click?aff=99"],
     ),
 }
