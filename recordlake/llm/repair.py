@@ -34,6 +34,8 @@ from recordlake.llm.tokens import share_vocabulary, worker_tokenizer
 HASH_BITS = 21
 #: Bytes of text encoded together; a worker also holds a shard and the arrays that compress it.
 BYTES_AT_ONCE = 4_000_000
+#: Shards that one task decodes, as Spark hands over the rows of a task together.
+SHARDS_PER_TASK = 8
 
 
 @dataclass
@@ -166,7 +168,7 @@ def shard_starts(shards: DataFrame) -> DataFrame:
 def decode_documents(shards: DataFrame, with_ids: bool = False) -> DataFrame:
     """Every document of the shards: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if asked for, ``ids``.
 
-    Shards are decoded where they are read; only the documents' rows meet the shards' starts.
+    Shards are dealt over tasks in small numbers, so that none holds many of them in memory.
     """
     fields = "task int, part int, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids
     out = StructType([StructField("doc_id", shards.schema["doc_ids"].dataType.elementType), *StructType.fromDDL(fields)])
@@ -188,5 +190,6 @@ def decode_documents(shards: DataFrame, with_ids: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) if not isinstance(c, pa.Array) else c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
 
     columns = ["task", "part", "first_rule", "symbol_ends", "symbols", "pairs", "lengths", "doc_ids"]
-    decoded = shards.select(*columns).mapInArrow(run, out).join(shard_starts(shards), ["task", "part"])
+    tasks = max(1, math.ceil(shards.count() / SHARDS_PER_TASK))
+    decoded = shards.select(*columns).repartition(tasks, "task", "part").mapInArrow(run, out).join(shard_starts(shards), ["task", "part"])
     return decoded.withColumn("start", F.col("start") + F.col("first_id")).drop("task", "part", "first_id")

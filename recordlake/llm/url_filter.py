@@ -25,8 +25,8 @@ DEFAULT_RULES = (
     ("block", "net/fr/"),
 )
 
-#: Invented brand names, which say nothing by themselves.
-BRANDS = [start + end for start in ("balo", "veri", "kuma", "sone", "fida") for end in ("x", "rt", "ndo", "lly")]
+#: Invented brand names, which say nothing by themselves; with them, both verdicts have as many sites.
+BRANDS = ["balox", "verindo", "kumart", "sonelly", "fidarex", "trumbo", "quivano"]
 #: Invented sites of the default training table by verdict, and sections for each; every site
 #: also has the neutral sections, so that the site's name alone can tell.
 TRAINING_SITES = {
@@ -36,8 +36,8 @@ TRAINING_SITES = {
     ),
     "block": (
         [
-            "casino-bonus", "best-casino", "online-slots", "poker-jackpot", "sports-bets", "lucky-bets", "discount-pills", "pills-without-prescription",
-            "adult-cams", "hot-adult-chat", "popup-ads", "ads-exchange", "spam-links", "bulk-spam-mailer", "crack-serials", "free-followers",
+            "casino-bonus", "best-casino", "royal-casino", "casino", "slots-online", "free-slots", "sports-bets", "lucky-bets",
+            "discount-pills", "pills-online", "adult-cams", "adult-chat", "popup-ads", "ads-exchange", "spam-links", "spam-mailer",
         ],
         ["slots/spin-and-win", "buy-cheap-pills-now", "click?aff=99"],
     ),
@@ -89,7 +89,7 @@ def training_urls(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "url string, verdict string")
 
 
-def train_url_classifier(labelled: DataFrame, sizes: Sequence[int] = (3, 4, 5), buckets: int = 4096) -> PipelineModel:
+def train_url_classifier(labelled: DataFrame, sizes: Sequence[int] = (3, 4, 5), buckets: int = 1 << 16) -> PipelineModel:
     """Fit on a small table of URLs (``url``) with a ``verdict`` of allow or block."""
     host, path = host_and_path(F.col("url"))
     rows = labelled.select(_grams(host, path, sizes).alias("grams"), (F.col("verdict") == "block").cast("double").alias("label"))
