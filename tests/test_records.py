@@ -1,8 +1,12 @@
 """Bronze rows and schema-drift reports against the plain-Python versions."""
 
+import json
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from recordlake.functions import json_values
 from recordlake.operators.records import ColumnCollisionError, explode_records, infer_bronze_schema
 from recordlake.plans import jobs
 from recordlake.plans import queries as q
@@ -142,3 +146,23 @@ def test_settle_rounds_edge_cases(spark):
     got = {r["key"]: (r["rounds_used"], r["final_status"], r["settled"]) for r in settle_rounds(df, 3).collect()}
     assert got == {"a": (2, 200, True), "b": (3, 500, False), "c": (1, 500, False), "d": (1, 404, True),
                    "e": (1, 200, True)}
+
+
+def test_records_leave_the_decoder_in_portions(monkeypatch):
+    """A worker holds few records with their shapes at a time, however many bodies come in one batch."""
+    body = json.dumps([{"nome": "a", "valor": 1}, None, {"nome": "b"}])
+    batch = pa.RecordBatch.from_pydict({"response_id": list(range(500)), "body": [body, "null", None, "x", "[]"] * 100})
+    monkeypatch.setattr(json_values, "CHARACTERS_AT_ONCE", 1_000)
+    portions = list(json_values.record_rows([batch], ["signature"], lambda b: [(s,) for s in json_values.body_signatures_py(b)]))
+    assert max(p.nbytes for p in portions) < 2_000
+    rows = [r for p in portions for r in p.to_pylist()]
+    assert [(r["response_id"], r["record_index"]) for r in rows] == [(i, place) for i in range(0, 500, 5) for place in range(3)]
+    assert [r["signature"] for r in rows] == json_values.body_signatures_py(body) * 100
+
+
+def test_signatures_kept_by_a_worker_are_limited(monkeypatch):
+    monkeypatch.setattr(json_values, "CACHED_SHAPES", 10)
+    cache = json_values.SignatureCache()
+    for i in [*range(50), *range(50)]:
+        assert cache({f"campo_{i}": i}) == json_values.shape_signature({f"campo_{i}": i})
+    assert len(cache._by_shape) <= 10
