@@ -174,6 +174,17 @@ def test_token_shards_round_trip(spark, scratch_dir):
         start += len(ids) // 4
 
 
+def test_long_texts_are_encoded_in_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(repair, "BYTES_PER_TASK", 20_000)
+    texts = [f"long text {i} " * 500 for i in range(40)] + [None]
+    repair.write_token_shards(table(spark, texts), scratch_dir + "/shards")
+    shards = repair.read_token_shards(spark, scratch_dir + "/shards")
+    assert shards.select("task").distinct().count() > 5
+    decoded = repair.decode_documents(shards, with_ids=True).orderBy("start").collect()
+    assert [r["doc_id"] for r in decoded] == sorted(r["doc_id"] for r in decoded)
+    assert [bytes(r["ids"]) for r in decoded] == whole_text_ids(texts)
+
+
 def test_words_are_encoded_as_in_whole_texts():
     texts = ["a0b 10 0 00, x0. ,0 1,000.50", "e\u0301 0\u0301 \u0660 \u00bd", "Yes, YES. yes,, 0", " 0 ", None, "x\x1cy\x85z"]
     texts += ["J\u030cA j\u030ca \u00c9T\u00c9 \u00e9t\u00e9!! \u0130 \u039f\u03a3", "it's IT'S a.b <|ENDOFTEXT|> x<|endoftext|>", "a\u00a0b \u4e16\u754c \x00 ''", ""]
