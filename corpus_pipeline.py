@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recordlake.llm import decontaminate, near_duplicates, packing, quality_model, repeated_text
 from recordlake.llm.queries import labelled_documents
-from recordlake.session import new_run_dir
+from recordlake.session import limit_batches, new_run_dir
 from recordlake.sources.tables import read_table
 
 #: Shortest repeated string that is cut, in bytes: about fifty words.
@@ -21,6 +21,7 @@ REPEATED_BYTES = 250
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    limit_batches(spark)
     model = quality_model.train_quality_model(labelled_documents(docs, read_table(spark, tables_dir, "labels")))
     return quality_model.keep_good_texts(docs, model, host_col="source", path_col="lang")
 
@@ -31,6 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows are told apart by a key of their own, since ids can be null or repeated.  It is
     written out with them, so that it stays the same however often they are read.
     """
+    limit_batches(spark)
     path = f"{new_run_dir(spark, 'corpus')}/rows"
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
@@ -41,6 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut long strings that occur more than once; documents of which nothing is left go."""
+    limit_batches(spark)
     left = repeated_text.remove_repeats(docs, window=REPEATED_BYTES)
     # A cut can split a character; what is left of it goes too.
     whole_characters = F.replace(F.make_valid_utf8(F.col("kept_text").cast("string")), F.lit("\ufffd"), F.lit(""))
@@ -50,11 +53,13 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of benchmark items."""
+    limit_batches(spark)
     return decontaminate.remove_benchmark_text(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place every document in training sequences of at most 4096 ids."""
+    limit_batches(spark)
     return packing.pack_documents(docs)
 
 

@@ -6,9 +6,12 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from recordlake.llm import decontaminate, near_duplicates, quality_model
+from recordlake.session import BATCH_BYTES_CONF, limit_batches
 from tests.llm.test_text_operators import ODD, sentence, table
 
 ROOT = Path(__file__).resolve().parents[2]
@@ -117,3 +120,25 @@ def test_a_hot_group_of_near_copies_takes_few_passes(spark, monkeypatch):
     for i, j in linked:
         parent[max(root(i), root(j))] = min(root(i), root(j))
     assert all(classes[i] == root(i) for i in range(len(texts)))
+
+
+def test_pipeline_hands_long_texts_over_in_small_batches(spark):
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    before = spark.conf.get(BATCH_BYTES_CONF, None)
+    try:
+        spark.conf.unset(BATCH_BYTES_CONF)
+        assert corpus_pipeline.pack_sequences(spark, docs.limit(2), "").count() == 2
+        found = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) >= 15_000_000 and max(found) < 5_000_000
+        spark.conf.set(BATCH_BYTES_CONF, "1m")
+        limit_batches(spark)
+        assert spark.conf.get(BATCH_BYTES_CONF) == "1m"
+    finally:
+        spark.conf.unset(BATCH_BYTES_CONF)
+        if before is not None:
+            spark.conf.set(BATCH_BYTES_CONF, before)
