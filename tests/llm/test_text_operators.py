@@ -218,6 +218,23 @@ def test_one_document_is_decoded_alone():
     assert (repair.expand(g.symbols[g.ends[6] : g.ends[7]], g.pairs, g.lengths, g.first_rule) == ids[700:800]).all()
 
 
+def test_frequent_pairs_are_found_though_hashes_collide():
+    random_ids = np.random.default_rng(3)
+    keys = random_ids.choice(random_ids.integers(0, 1 << 63, 30_000, np.uint64), 200_000)
+    found = np.unique(keys)[::4]
+    assert len(np.unique(repair._hashes(found))) < len(found)
+    places, rules = repair._find_pairs(keys, found)
+    assert places.tolist() == np.flatnonzero(np.isin(keys, found)).tolist()
+    assert (found[rules] == keys[places]).all()
+
+
+def test_words_of_latin_letters_have_the_ids_of_the_whole_text():
+    texts = ["École ÀÉÎ Ýþ straße, ÆØÅ!! don't it's 'll a'b é'x", "K\u212a e\u0301 \u0130x ÷ × ªº", "<|endoftext|> x, <|startoftext|>", ""]
+    words = tokens.WordTokenizer(tokens.tokenizer_json())
+    whole = [np.array(words._tokenizer.encode(t, add_special_tokens=False).ids + [tokens.END_ID], "<u4").tobytes() for t in texts]
+    assert list(words.encode(pa.array(texts))) == whole
+
+
 def test_packed_sequences_hold_every_id_once(spark):
     texts = ODD + ["word " * n for n in range(1, 60)]
     rows = packing.pack_documents(table(spark, texts), capacity=64).collect()
