@@ -13,6 +13,7 @@ import corpus_pipeline
 from recordlake.llm import decontaminate, near_duplicates, quality_model
 from recordlake.session import BATCH_BYTES_CONF, limit_batches
 from tests.llm.test_text_operators import ODD, sentence, table
+from tests.test_plans import plan_of
 
 ROOT = Path(__file__).resolve().parents[2]
 
@@ -142,3 +143,15 @@ def test_pipeline_hands_long_texts_over_in_small_batches(spark):
         spark.conf.unset(BATCH_BYTES_CONF)
         if before is not None:
             spark.conf.set(BATCH_BYTES_CONF, before)
+
+
+def test_texts_are_cut_by_one_python_step(spark, scratch_dir):
+    rng = random.Random(13)
+    passage = sentence(rng, 80)
+    docs = table(spark, [f"{passage} {sentence(rng, 30)}" for _ in range(3)]).withColumn("lang", F.lit("en"))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    repeated = corpus_pipeline.cut_repeated_text(spark, docs, scratch_dir)
+    assert plan_of(repeated).count("ArrowEvalPython [cut(") == 1 and repeated.where(F.col("text").contains(passage)).isEmpty()
+    leaks = corpus_pipeline.cut_benchmark_text(spark, docs, scratch_dir)
+    assert plan_of(leaks).count("MapInArrow") == 1 and "EvalPython" not in plan_of(leaks)
+    assert leaks.count() == 3 and leaks.where(F.col("text").contains(passage)).isEmpty()
