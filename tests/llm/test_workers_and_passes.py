@@ -4,14 +4,16 @@ import os
 import random
 import subprocess
 import sys
+import time
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from recordlake.llm import decontaminate, near_duplicates, quality_model
-from recordlake.session import BATCH_BYTES_CONF, limit_batches
+from recordlake.llm import decontaminate, near_duplicates, quality_model, repeated_text
+from recordlake.session import BATCH_BYTES_CONF, SHUFFLE_CLEANUP_CONF, limit_batches
 from tests.llm.test_text_operators import ODD, sentence, table
 from tests.test_plans import plan_of
 
@@ -155,3 +157,24 @@ def test_texts_are_cut_by_one_python_step(spark, scratch_dir):
     leaks = corpus_pipeline.cut_benchmark_text(spark, docs, scratch_dir)
     assert plan_of(leaks).count("MapInArrow") == 1 and "EvalPython" not in plan_of(leaks)
     assert leaks.count() == 3 and leaks.where(F.col("text").contains(passage)).isEmpty()
+
+
+def shuffles_on_disk(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    return {f.name.split("_")[1] for d in disk.localDirsString() for f in Path(d).rglob("shuffle_*")}
+
+
+@pytest.mark.parametrize("job", [near_duplicates.near_duplicate_classes, repeated_text.repeated_spans])
+def test_steps_do_not_pile_up_shuffle_files(spark, job):
+    rng = random.Random(14)
+    passage = sentence(rng, 80)
+    docs = table(spark, [f"{passage} {sentence(rng, 10)}" for _ in range(20)])
+    before, setting = shuffles_on_disk(spark), spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    result = job(docs)
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF, None) == setting
+    for _ in range(50):  # Spark removes them in the background
+        if len(left := shuffles_on_disk(spark) - before) < 2:
+            break
+        time.sleep(0.2)
+    assert len(left) < 2  # one can still be written when the plan no longer needs it
+    assert result.count() == len(result.collect()) == len(result.collect()) == 20
