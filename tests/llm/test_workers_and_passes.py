@@ -167,7 +167,7 @@ def shuffles_on_disk(spark):
 @pytest.mark.parametrize("job", [near_duplicates.near_duplicate_classes, repeated_text.repeated_spans])
 def test_steps_do_not_pile_up_shuffle_files(spark, job):
     rng = random.Random(14)
-    passage = sentence(rng, 80)
+    passage = sentence(rng, 200)
     docs = table(spark, [f"{passage} {sentence(rng, 10)}" for _ in range(20)])
     before, setting = shuffles_on_disk(spark), spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
     result = job(docs)
